@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +32,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder for checkpoints and outputs"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs need a shared folder for checkpoints and outputs"
+            )
+        root = tempfile.mkdtemp(prefix="run-")
+        warnings.warn(f"spark.checkpoint.dir is unset; this local session uses {root}", stacklevel=2)
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
