@@ -41,3 +41,25 @@ def score_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 95th-percentile delivery delay per day of sending."""
     return latency_quantiles(read_table(spark, tables_dir, "score_requests"))
+
+
+# Reference SQL (DuckDB) for the request-log jobs whose result is exact.
+REQUEST_VOLUME_PER_HOUR_SQL = """
+WITH per_id AS (
+  SELECT date_trunc('hour', sent_at) AS w, request_id, count(*) AS n, min(received_at) AS fr, min(sent_at) AS s
+  FROM score_requests GROUP BY 1, 2)
+SELECT w AS window_start, sum(n)::BIGINT AS n_rows, count(*)::BIGINT AS n_requests,
+       (count(*) FILTER (WHERE epoch_us(fr) - epoch_us(s) > 600000000))::BIGINT AS n_late
+FROM per_id GROUP BY 1
+"""
+
+REQUEST_STREAM_DEDUP_SQL = """
+SELECT request_id, min(sent_at) AS sent_at, min(received_at) AS first_received_at, count(*)::BIGINT AS n_received
+FROM score_requests GROUP BY request_id
+"""
+
+REQUEST_STREAM_QUARANTINE_SQL = """
+WITH p AS (SELECT request_id, received_at, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM score_requests)
+SELECT request_id, received_at, j->>'$.data' AS data, j->>'$.nlpData' AS nlp_data FROM p
+WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_type(j->'$.nlpData') = 'VARCHAR'
+"""

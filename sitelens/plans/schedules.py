@@ -286,3 +286,28 @@ def quarantine_outline_rows(spark: SparkSession, tables_dir: str, out_dir: str)
     """Write the outline rows with date problems, whole, with their problem counts, to ``out_dir``."""
     t = read_table(spark, tables_dir, "outline_tasks")
     t.join(outline_date_quality(spark, tables_dir), ["row_id", "project"]).write.parquet(out_dir)
+
+
+# Reference SQL (DuckDB) for the schedule jobs that need no text decoding.
+XER_LATEST_EXPORTS_SQL = r"""
+WITH f AS (SELECT regexp_replace(regexp_extract(path, '[^/]*$', 0), '(?i)\.xer$', '') AS project, path, modification_time
+           FROM xer_files),
+r AS (SELECT *, row_number() OVER (PARTITION BY project ORDER BY modification_time DESC, path DESC) AS rn,
+             count(*) OVER (PARTITION BY project) AS n FROM f)
+SELECT project, path, modification_time, n::INT AS n_exports,
+       coalesce((SELECT list_sort(list(f2.path)) FROM f f2 WHERE f2.project = r.project AND f2.path <> r.path), []) AS superseded
+FROM r WHERE rn = 1
+"""
+
+_OUTLINE_PARSE_SQL = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{3}}') THEN TRY_CAST(replace({c}, 'T', ' ') AS TIMESTAMP) END"
+
+OUTLINE_DATE_QUALITY_SQL = "WITH p AS (SELECT row_id, project, " + ", ".join(
+    f"{c}, {_OUTLINE_PARSE_SQL.format(c=c)} AS p_{c}" for c in OUTLINE_DATES
+) + " FROM outline_tasks), q AS (SELECT row_id, project, (" + " + ".join(
+    f"({c} IS NULL)::INT" for c in OUTLINE_DATES
+) + ")::INT AS n_missing, (" + " + ".join(
+    f"({c} IS NOT NULL AND p_{c} IS NULL)::INT" for c in OUTLINE_DATES
+) + """)::INT AS n_bad,
+  coalesce(p_finish < p_start, false) OR coalesce(p_early_finish < p_early_start, false) AS finish_before_start FROM p)
+SELECT * FROM q WHERE n_missing > 0 OR n_bad > 0 OR finish_before_start
+"""

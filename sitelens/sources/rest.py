@@ -117,7 +117,13 @@ def write_rest_tables(bodies: DataFrame, out_dir: str) -> list[str]:
 
 
 def fetch(url: str, user: str | None, password: str | None, timeout: float = 60.0) -> tuple[int, str]:
-    """GET ``url`` with basic authentication; (status, body text). Works for http(s) and file URLs."""
+    """GET ``url`` with basic authentication; (status, body text).
+
+    Works for http(s) and file URLs; a file URL naming a folder (ending in '/') reads the folder's
+    ``index`` file, so a stored copy of an API can be replayed.
+    """
+    if url.startswith("file:") and url.endswith("/"):
+        url = url + "index"
     req = urllib.request.Request(url)
     if user is not None:
         token = base64.b64encode(f"{user}:{password or ''}".encode()).decode()
