@@ -106,9 +106,8 @@ def write_rest_tables(bodies: DataFrame, out_dir: str) -> list[str]:
     for i, r in enumerate(layout):
         names = [c["column_name"] for c in r["cols"]]
         t = records.where((F.col("catalog_url") == r["catalog_url"]) & (F.col("table_name") == r["table_name"]))
-        t.orderBy("row_pos").select(*[F.col("record")[n].alias(n) for n in names]).write.option("header", True).option(
-            "escape", '"'
-        ).csv(f"{out_dir}/{i:04d}_{r['table_name']}")
+        t.orderBy("row_pos").select(*[F.col("record")[n].alias(n) for n in names]).write.option("header", True).option("escape", '"').option(
+            "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{out_dir}/{i:04d}_{r['table_name']}")
         written.append(r["table_name"])
     return written
 

@@ -32,7 +32,7 @@ def scan_csv(spark: SparkSession, path: str, schema=None, tokens: Sequence[str]
     the tokens are removed, so a numeric column whose missing cells read ``NA`` still comes back
     numeric.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = _reader(spark)
     if schema is not None:
         return null_tokens(reader.schema(schema).csv(path), tokens)
     cleaned = null_tokens(reader.csv(path), tokens)
@@ -58,25 +58,38 @@ def _infer_types(df: DataFrame) -> list[tuple[str, str]]:
     return out
 
 
+def _writer(df: DataFrame):
+    """CSV writer with a header and RFC 4180 quoting that keeps values exactly (no trimming)."""
+    return (
+        df.write.option("header", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
+
+
+def _reader(spark: SparkSession):
+    """CSV reader matching :func:`_writer`: values may span lines and keep their edge spaces."""
+    return (
+        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
     """Header CSV in UTF-8 with RFC 4180 quoting. ``bom`` marks the file as UTF-8 for spreadsheet
     tools by prefixing the first header with U+FEFF."""
     if bom:
         first = df.columns[0]
         df = df.withColumnRenamed(first, "﻿" + first)
-    df.write.option("header", True).option("escape", '"').csv(path)
+    _writer(df).csv(path)
 
 
 def write_utf16_sheet(df: DataFrame, path: str) -> None:
     """UTF-16 tab-separated sheet with a header; values with tabs, quotes or breaks are quoted."""
-    df.select(*[F.col(c).cast("string") for c in df.columns]).write.option("header", True).option("sep", "\t").option(
+    _writer(df.select(*[F.col(c).cast("string") for c in df.columns])).option("sep", "\t").option(
         "encoding", "UTF-16"
-    ).option("escape", '"').option("lineSep", "\n").csv(path)
+    ).option("lineSep", "\n").csv(path)
 
 
 def read_utf16_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read a UTF-16 tab-separated sheet with a header; all values as text."""
-    return (
-        spark.read.option("header", True).option("sep", "\t").option("encoding", "UTF-16")
-        .option("multiLine", True).option("escape", '"').csv(path)
-    )
+    return _reader(spark).option("sep", "\t").option("encoding", "UTF-16").csv(path)

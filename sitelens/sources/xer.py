@@ -162,8 +162,7 @@ def write_xer_tables(rows: DataFrame, out_dir: str) -> list[str]:
     written = []
     for r in layout.collect():
         fields = list(r["fields"])
-        xer_table(rows, r["table_name"], fields).drop("row_pos").write.partitionBy("project").option(
-            "header", True
-        ).option("escape", '"').csv(f"{out_dir}/{r['table_name']}")
+        xer_table(rows, r["table_name"], fields).drop("row_pos").write.partitionBy("project").option("header", True).option("escape", '"').option(
+            "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{out_dir}/{r['table_name']}")
         written.append(r["table_name"])
     return written
