@@ -57,11 +57,15 @@ def split_sentences(text: Column, pattern: str = SENTENCE_BREAK) -> Column:
 
 
 def strip_patterns(text: Column, patterns: Iterable[str] = SHEET_DELETE_PATTERNS) -> Column:
-    """Delete each regex in turn (nothing replaces a match), then lower-case."""
-    out = text
-    for p in patterns:
-        out = F.regexp_replace(out, p, "")
-    return F.lower(out)
+    """Delete each regex in turn (nothing replaces a match), then lower-case.
+
+    Runs as one pass of the patterns as ordered alternatives. That equals deleting them one after
+    another: a deletion can only join text into a match for a pattern that has already run, which
+    the sequential form would not re-scan either, and at any position an earlier pattern is tried
+    first.
+    """
+    combined = "|".join(f"(?:{p})" for p in patterns)
+    return F.lower(F.regexp_replace(text, combined, ""))
 
 
 def content_tokens(
@@ -72,12 +76,12 @@ def content_tokens(
 ) -> Column:
     """White-space tokens of ``cleaned`` minus stop words, delete words and words of length <= min.
 
-    Order and repeats are kept.
+    Order and repeats are kept. The word list becomes a hash-set lookup (``IN`` over literals).
     """
-    drop = F.array(*[F.lit(w) for w in sorted(set(stop_words) | set(delete_words))])
+    drop = sorted(set(stop_words) | set(delete_words))
     return F.filter(
         F.split(cleaned, r"\s+", -1),
-        lambda w: (F.length(w) > min_word_length) & ~F.array_contains(drop, w),
+        lambda w: (F.length(w) > min_word_length) & ~w.isin(drop),
     )
 
 

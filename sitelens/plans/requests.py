@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.plans.risk_models import train_risk_model
+from sitelens.plans.risk_models import fit_serving_model
 from sitelens.sources.tables import read_table
 from sitelens.streaming.requests import (
     good_requests,
@@ -16,13 +16,18 @@ from sitelens.streaming.requests import (
     score_requests,
 )
 
-REQUEST_MODEL_METHOD = "RF"
+# Exact-neighbour regression on the category one-hot and the text vector: a request repeating a known
+# (category, text) gets the mean rating of those entries, others a deep regression tree's estimate.
+REQUEST_MODEL_METHOD = "NEIGHBOUR"
+REQUEST_TEXT_ENCODER = {"kind": "hashing", "dim": 256}
 
 
 def train_request_model(spark: SparkSession, tables_dir: str, method: str = REQUEST_MODEL_METHOD) -> str:
-    """Train the one-category-plus-text model the request handler uses; returns its saved path."""
+    """Fit the one-category-plus-text scorer the request handler uses on all cleaned register rows;
+    returns its saved path."""
     reg = read_table(spark, tables_dir, "risk_register")
-    return train_risk_model(spark, reg, method, category_cols=["risk_category"], text_cols=["risk_description"]).model_path
+    return fit_serving_model(spark, reg, method, encoder=REQUEST_TEXT_ENCODER, category_cols=["risk_category"],
+                             text_cols=["risk_description"])
 
 
 def answer_requests(model_path: str, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
