@@ -150,7 +150,7 @@ def distances_per_document(inp: SearchInputs, max_queries: int = 10_000) -> Data
         .groupBy("entry_id")
         .agg(F.sort_array(F.collect_list(F.struct("sent_pos", F.coalesce("ss", F.lit(0)).alias("ss")))).alias("sents"))
     )
-    qarr = F.array(*[F.struct(F.lit(q).alias("query_id"), F.lit(qq).cast("bigint").alias("qq")) for q, qq in ids]) if ids else F.array()
+    qarr = F.array(*[F.struct(F.lit(q).cast("bigint").alias("query_id"), F.lit(qq).cast("bigint").alias("qq")) for q, qq in ids]) if ids else F.array()
     grid = doc.select("entry_id", "sents", F.explode(qarr).alias("q")).select("entry_id", "sents", "q.query_id", "q.qq")
     dots = inp.dots.groupBy("query_id", "entry_id").agg(F.map_from_entries(F.collect_list(F.struct("sent_pos", "dot"))).alias("dots"))
     joined = grid.join(dots, ["query_id", "entry_id"], "left")
