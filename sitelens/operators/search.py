@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions.text import SEARCH_SENTENCE_BREAK, split_sentences, words
+from sitelens.session import cut_lineage
 
 MAX_BROADCAST_QUERY_WORDS = 2_000_000
 
@@ -48,28 +49,44 @@ def norms(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum(F.col("cnt") * F.col("cnt")).alias(name))
 
 
-def shared_dots(sent_counts: DataFrame, query_counts: DataFrame) -> DataFrame:
-    """(query_id, entry_id, sent_pos, dot) for every pair sharing at least one word."""
-    q = broadcast_if_small(query_counts.select("query_id", "word", F.col("cnt").alias("qc")), MAX_BROADCAST_QUERY_WORDS)
-    return (
-        sent_counts.join(q, "word")
-        .groupBy("query_id", "entry_id", "sent_pos")
-        .agg(F.sum(F.col("cnt") * F.col("qc")).alias("dot"))
-    )
+def squared_norm(ws: F.Column) -> F.Column:
+    """Sum of squared word counts of a word array, from run lengths of the sorted array (in-row)."""
+    zero = F.struct(F.lit(None).cast("string").alias("prev"), F.lit(0).cast("bigint").alias("run"),
+                    F.lit(0).cast("bigint").alias("ss"))
+
+    def step(acc, w):
+        same = F.struct(w.alias("prev"), (acc["run"] + 1).alias("run"), acc["ss"].alias("ss"))
+        new = F.struct(w.alias("prev"), F.lit(1).cast("bigint").alias("run"), (acc["ss"] + acc["run"] * acc["run"]).alias("ss"))
+        return F.when(w == acc["prev"], same).otherwise(new)
+
+    return F.aggregate(F.array_sort(ws), zero, step, lambda acc: acc["ss"] + acc["run"] * acc["run"])
 
 
 class SearchInputs:
-    """Sentences, their vectors and norms, and the queries' vectors and norms."""
+    """Sentence vectors (materialised once) and query vectors, with the shared-word dot products.
+
+    Each sentence row carries its word array and squared norm, computed in the row. The dot product
+    with a query is the sum, over the sentence's word occurrences, of the query's count of that word,
+    so scoring is one explode, one join to the (size-checked, broadcast) query words and one partial
+    aggregate per (query, sentence).
+    """
 
     def __init__(self, sentences: DataFrame, queries: DataFrame, query_text: str):
-        self.sentences = sentences
-        self.sent_counts = term_counts(sentences, ["entry_id", "sent_pos"], "sentence")
-        self.sent_norms = norms(self.sent_counts, ["entry_id", "sent_pos"], "ss")
+        vec = sentences.select("entry_id", "sent_pos", "sentence", words(F.col("sentence")).alias("words"))
+        self.vectors = cut_lineage(vec.withColumn("ss", squared_norm(F.col("words"))))
+        self.sentences = self.vectors.select("entry_id", "sent_pos", "sentence")
+        self.sent_norms = self.vectors.where(F.col("ss") > 0).select("entry_id", "sent_pos", "ss")
         self.query_counts = term_counts(queries, ["query_id"], query_text)
         self.query_norms = queries.select("query_id").join(
             norms(self.query_counts, ["query_id"], "qq"), "query_id", "left"
         ).select("query_id", F.coalesce("qq", F.lit(0)).alias("qq"))
-        self.dots = shared_dots(self.sent_counts, self.query_counts)
+        q = broadcast_if_small(self.query_counts.select("query_id", "word", F.col("cnt").alias("qc")), MAX_BROADCAST_QUERY_WORDS)
+        self.dots = (
+            self.vectors.select("entry_id", "sent_pos", F.explode("words").alias("word"))
+            .join(q, "word")
+            .groupBy("query_id", "entry_id", "sent_pos")
+            .agg(F.sum("qc").alias("dot"))
+        )
 
     def cosine(self) -> DataFrame:
         """(query_id, entry_id, sent_pos, distance) for pairs sharing a word (distance < 1)."""
@@ -145,8 +162,7 @@ def distances_per_document(inp: SearchInputs, max_queries: int = 10_000) -> Data
         raise ValueError(f"{n_q} queries exceed the per-document expansion limit of {max_queries}")
     ids = [(r["query_id"], r["qq"]) for r in qn.collect()]
     doc = (
-        inp.sentences.select("entry_id", "sent_pos")
-        .join(inp.sent_norms, ["entry_id", "sent_pos"], "left")
+        inp.vectors.select("entry_id", "sent_pos", "ss")
         .groupBy("entry_id")
         .agg(F.sort_array(F.collect_list(F.struct("sent_pos", F.coalesce("ss", F.lit(0)).alias("ss")))).alias("sents"))
     )

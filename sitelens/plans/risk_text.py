@@ -32,6 +32,7 @@ from sitelens.operators.graph import (
 from sitelens.operators.profile import null_profile
 from sitelens.operators.rank import global_rank
 from sitelens.operators.topk import top_k_per_group
+from sitelens.session import cut_lineage
 from sitelens.sources.tables import read_table
 
 TEXT_COL = "risk_description"
@@ -83,7 +84,9 @@ def word_graph(
     if area != "total":
         df = df.where(F.col(area_col) == F.lit(area))
     sent = sentence_tokens(df, text_col)
-    edges = cooccurrence_edges(word_pairs(sent, n_gram))
+    # The edge table is far smaller than the text and is read three times (pruned edges and the
+    # degree of each end), so it is materialised once instead of re-tokenising the input each time.
+    edges = cut_lineage(cooccurrence_edges(word_pairs(sent, n_gram)))
     pruned = prune_by_degree(edges, min_degree)
     return WordGraph(pruned.edges, pruned.nodes, edges, null_profile(df))
 
