@@ -123,3 +123,38 @@ def test_float_days_floor(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0), dt.datetime(2024, 1, 1, 9)),
                                 (dt.datetime(2024, 1, 2, 15), dt.datetime(2024, 1, 1, 0))], "late timestamp_ntz, early timestamp_ntz")
     assert [r.d for r in df.select(float_days(F.col("late"), F.col("early")).alias("d")).collect()] == [-1.0, 1.0]
+
+
+def _brute_labels(codes):
+    out = []
+    for i, c in enumerate(codes):
+        L = len(c) if c is not None else 0
+        prev = (len(codes[i - 1]) if codes[i - 1] is not None else 0) if i else None
+        nxt = (len(codes[i + 1]) if codes[i + 1] is not None else 0) if i + 1 < len(codes) else None
+        if prev is None:
+            out.append("WBS")
+        elif L == prev:
+            out.append(out[-1])
+        elif nxt is None:
+            out.append("Activity")
+        elif L > prev and L >= nxt:
+            out.append("Activity")
+        else:
+            out.append("WBS")
+    return out
+
+
+def test_outline_labels_across_buckets_match_brute_force(spark):
+    rng = random.Random(5)
+    rows, expect = [], {}
+    for p in ["A", "B", "C"]:
+        codes = [rng.choice(["1", "1.1", "1.1.1", "1.10", None, "2.3.4.5"]) for _ in range(300)]
+        if p == "B":
+            codes = ["1.1"] * 150 + codes[:150]
+        ids = sorted(rng.sample(range(100_000), 300))
+        rows += [(i, p, c) for i, c in zip(ids, codes)]
+        expect.update({(p, i): t for i, t in zip(ids, _brute_labels(codes))})
+    df = spark.createDataFrame(rows, "row_id bigint, project string, wbs string")
+    for size in [7, 64, 1 << 20]:
+        got = {(r.project, r.row_id): r.Type for r in classify_outline_rows(df, bucket_size=size).collect()}
+        assert got == expect, size
