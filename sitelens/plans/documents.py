@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import MultilayerPerceptronClassifier, OneVsRest, LinearSVC, RandomForestClassifier
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, Tokenizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitelens.ml.metrics import classification_report
+from sitelens.operators.clean import holdout_flag
 from sitelens.operators.topk import top_k_per_group
 from sitelens.session import run_folder
 from sitelens.sources.tables import read_table
@@ -30,17 +34,24 @@ def title_features(titles: DataFrame) -> DataFrame:
     ``label_index`` is the type's position in the sorted list of kept types, from a fitted
     ``StringIndexer`` (only the distinct labels reach the driver).
     """
-    kept = titles.where(F.col("file_name").isNotNull() & F.col("doc_type").isNotNull()).select(
-        "title_id", clean_title(F.col("file_name")).alias("clean_name"), "doc_type"
+    kept = _kept(titles)
+    return _indexer(kept).transform(kept).withColumn("label_index", F.col("label_index").cast("int"))
+
+
+def _kept(titles: DataFrame) -> DataFrame:
+    return titles.where(F.col("file_name").isNotNull() & F.col("doc_type").isNotNull()).select(
+        "title_id", "file_name", clean_title(F.col("file_name")).alias("clean_name"), "doc_type"
     )
-    indexer = StringIndexer(inputCol="doc_type", outputCol="label_index", stringOrderType="alphabetAsc").fit(kept)
-    return indexer.transform(kept).withColumn("label_index", F.col("label_index").cast("int"))
+
+
+def _indexer(kept: DataFrame):
+    return StringIndexer(inputCol="doc_type", outputCol="label_index", stringOrderType="alphabetAsc").fit(kept)
 
 
 def document_title_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored feature table the classifiers train from."""
     path = run_folder(spark, "title_features")
-    title_features(_titles(spark, tables_dir)).write.parquet(path)
+    title_features(_titles(spark, tables_dir)).drop("file_name").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -66,3 +77,51 @@ SELECT doc_type, count(*)::BIGINT AS n, count(file_name)::BIGINT AS n_named,
        count(*) / (SELECT count(*) FROM doc_titles WHERE doc_type IS NOT NULL) AS share
 FROM doc_titles WHERE doc_type IS NOT NULL GROUP BY doc_type
 """
+
+
+TITLE_DIM = 1024
+
+
+def _classifier(model: str, n_features: int, n_classes: int, seed: int):
+    if model == "RF":
+        return [RandomForestClassifier(featuresCol="features", labelCol="label_index", numTrees=500,
+                                       featureSubsetStrategy="sqrt", maxDepth=30, seed=seed)]
+    if model == "SVM":
+        from sitelens.ml.stages import RandomFourierFeatures
+
+        rff = RandomFourierFeatures(inputCol="features", outputCol="rff", numFeatures=1024, inputDim=n_features,
+                                    gamma=1.0 / n_features, seed=seed)
+        svm = OneVsRest(classifier=LinearSVC(regParam=1.0 / n_features, maxIter=50), featuresCol="rff", labelCol="label_index")
+        return [rff, svm]
+    return [MultilayerPerceptronClassifier(featuresCol="features", labelCol="label_index",
+                                           layers=[n_features, 100, n_classes], seed=seed, maxIter=200)]
+
+
+def classify_documents(spark: SparkSession, titles: DataFrame, model: str = "RF", seed: int = 0,
+                       model_path: str | None = None):
+    """Fit a document-type classifier on cleaned file names; returns (predictions, report, path).
+
+    Predictions are (title_id, file_name, doc_type, predicted_type) for the held-out titles; the report
+    holds per-class precision, recall, F1 and support, accuracy, and macro and weighted means.
+    """
+    kept = _kept(titles)
+    indexer = _indexer(kept)
+    feats = indexer.transform(kept)
+    labels = len(indexer.labels)
+    flagged = feats.withColumn("is_test", holdout_flag(F.col("title_id"), 0.2, seed))
+    train, test = flagged.where(~F.col("is_test")), flagged.where(F.col("is_test"))
+    text = [Tokenizer(inputCol="clean_name", outputCol="words"), HashingTF(inputCol="words", outputCol="features", numFeatures=TITLE_DIM)]
+    pipeline = Pipeline(stages=text + _classifier(model, TITLE_DIM, labels, seed)).fit(train)
+    back = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(indexer.labels))
+    fitted = PipelineModel(stages=list(pipeline.stages) + [back])
+    path = model_path or run_folder(spark, f"doc_type_{model.lower()}")
+    fitted.write().save(path)
+    scored = PipelineModel.load(path).transform(test)
+    preds = scored.select("title_id", "file_name", "doc_type", "predicted_type")
+    return preds, classification_report(scored, "doc_type", "predicted_type"), path
+
+
+def document_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out predictions of the default (random forest) document-type classifier."""
+    preds, report, _ = classify_documents(spark, _titles(spark, tables_dir))
+    return preds

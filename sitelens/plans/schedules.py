@@ -311,3 +311,44 @@ OUTLINE_DATE_QUALITY_SQL = "WITH p AS (SELECT row_id, project, " + ", ".join(
   coalesce(p_finish < p_start, false) OR coalesce(p_early_finish < p_early_start, false) AS finish_before_start FROM p)
 SELECT * FROM q WHERE n_missing > 0 OR n_bad > 0 OR finish_before_start
 """
+
+
+def read_outline_exports(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """Desktop-schedule JSON exports (one object per file, each top-level key a table) as one
+    DataFrame per table: (project, row_pos, record map). The ``tasks`` table feeds the outline report.
+
+    Each file is read whole; the top-level object is split into table texts and each table's record
+    array into rows with ``from_json``, keeping key order and leaving nested values as JSON text.
+    """
+    files = spark.read.option("wholetext", True).text(path).select(
+        F.regexp_replace(F.regexp_extract(F.input_file_name(), r"[^/]*$", 0), r"(?i)\.json$", "").alias("project"),
+        F.explode(F.from_json("value", "map<string,string>")).alias("table", "rows"),
+    )
+    names = [r["table"] for r in files.select("table").distinct().collect()]
+    out = {}
+    for n in names:
+        out[n] = files.where(F.col("table") == n).select(
+            "project", F.posexplode(F.from_json("rows", "array<map<string,string>>")).alias("p", "record")
+        ).select("project", (F.col("p") + 1).cast("bigint").alias("row_pos"), "record")
+    return out
+
+
+def outline_tasks_from_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The ``tasks`` table of desktop-schedule JSON exports in the shape of ``outline_tasks``."""
+    t = read_outline_exports(spark, path)["tasks"]
+    r = F.col("record")
+    return t.select(
+        F.col("row_pos").alias("row_id"), "project",
+        r["unique_id"].try_cast("bigint").alias("unique_id"), r["wbs"].alias("wbs"), r["name"].alias("name"),
+        *[r[c].alias(c) for c in OUTLINE_DATES],
+        r["percent_work_complete"].try_cast("double").alias("percent_work_complete"),
+        r["duration"].try_cast("double").alias("duration"),
+    )
+
+
+def write_activity_report(report: DataFrame, out_dir: str, bom: bool = True) -> None:
+    """Write the activity report as CSV, one folder per project; a UTF-8 byte-order mark on the first
+    header lets spreadsheet tools read Korean text."""
+    from sitelens.sources.sheets import write_csv
+
+    write_csv(report.repartition("project"), out_dir, bom=bom, partition_by=["project"])

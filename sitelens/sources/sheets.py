@@ -74,13 +74,16 @@ def _reader(spark: SparkSession):
     )
 
 
-def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, bom: bool = False, partition_by: Sequence[str] = ()) -> None:
     """Header CSV in UTF-8 with RFC 4180 quoting. ``bom`` marks the file as UTF-8 for spreadsheet
-    tools by prefixing the first header with U+FEFF."""
+    tools by prefixing the first written header with U+FEFF."""
     if bom:
-        first = df.columns[0]
-        df = df.withColumnRenamed(first, "﻿" + first)
-    _writer(df).csv(path)
+        first = next(c for c in df.columns if c not in partition_by)
+        df = df.withColumnRenamed(first, "\ufeff" + first)
+    w = _writer(df)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.csv(path)
 
 
 def write_utf16_sheet(df: DataFrame, path: str) -> None:

@@ -83,3 +83,15 @@ def test_csv_and_utf16_round_trips(spark, scratch):
     write_utf16_sheet(df.select("id", "cat", "text"), f"{scratch}/u16")
     got = {int(r.id): (r.cat, r.text) for r in read_utf16_sheet(spark, f"{scratch}/u16").collect()}
     assert got[1] == (" Safety ", 'He said "stop",\nthen left\r\n') and got[3] == ("안전", "NA") and got[2][0] is None
+
+
+def test_classification_report(spark):
+    from sitelens.ml.metrics import classification_report
+
+    df = spark.createDataFrame(list(zip("aabbc", "abbbb")), "y string, p string")
+    r = {row["class"]: row for row in classification_report(df, "y", "p").collect()}
+    assert (r["a"].precision, r["a"].recall) == (1.0, 0.5)
+    assert (r["b"].precision, r["b"].recall) == (0.5, 1.0)
+    assert (r["c"].precision, r["c"].recall, r["c"].f1) == (0.0, 0.0, 0.0)
+    assert abs(r["accuracy"].precision - 0.6) < 1e-12
+    assert abs(r["macro avg"].f1 - 4 / 9) < 1e-12 and abs(r["weighted avg"].f1 - 8 / 15) < 1e-12

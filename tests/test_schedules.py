@@ -158,3 +158,27 @@ def test_outline_labels_across_buckets_match_brute_force(spark):
     for size in [7, 64, 1 << 20]:
         got = {(r.project, r.row_id): r.Type for r in classify_outline_rows(df, bucket_size=size).collect()}
         assert got == expect, size
+
+
+def test_outline_exports_and_report_csv(spark, scratch):
+    import json
+    import os
+
+    os.makedirs(f"{scratch}/json")
+    doc = {"properties": [{"k": "v"}], "tasks": [
+        {"unique_id": 1, "wbs": "1", "name": "Plant", "start": "2024-01-01T08:00:00.000", "finish": None,
+         "early_start": None, "early_finish": "2024-01-03T08:00:00.000", "late_start": None,
+         "late_finish": "2024-01-02T23:00:00.000", "percent_work_complete": 50, "duration": 144000},
+        {"unique_id": 2, "wbs": "1.1", "name": "Civil"}]}
+    with open(f"{scratch}/json/P9.json", "w") as f:
+        json.dump(doc, f)
+    t = schedules.outline_tasks_from_exports(spark, f"{scratch}/json")
+    rows = {r.unique_id: r for r in t.collect()}
+    assert rows[1].project == "P9" and rows[1].wbs == "1" and rows[1].duration == 144000.0 and rows[2].name == "Civil"
+    t.write.parquet(f"{scratch}/tables/outline_tasks.parquet")
+    rep = schedules.outline_activity_report(spark, f"{scratch}/tables")
+    first = rep.where(F.col("Activity ID") == "1").first()
+    assert first["Original Duration"] == 5.0 and first["Float"] == -1.0
+    schedules.write_activity_report(rep, f"{scratch}/report")
+    text = open([os.path.join(dp, f) for dp, _, fs in os.walk(f"{scratch}/report") for f in fs if f.endswith(".csv")][0], encoding="utf-8").read()
+    assert text.startswith("﻿source,")
