@@ -47,6 +47,8 @@ def cycle_flags(links: DataFrame, group: Sequence[str]) -> DataFrame:
     runs into a cycle; it is then a node on that cycle."""
     state = cut_lineage(_with_node_parent(links, group).withColumn("reach", F.col("ptr")))
     for _ in range(_rounds(links, group)):
+        if state.where(F.col("reach").isNotNull()).isEmpty():
+            break  # every chain has ended: no cycles anywhere
         nxt = state.select(*group, F.col("node").alias("reach"), F.col("reach").alias("reach2"))
         state = cut_lineage(
             state.join(nxt, [*group, "reach"], "left").select(
