@@ -182,3 +182,38 @@ def test_outline_exports_and_report_csv(spark, scratch):
     schedules.write_activity_report(rep, f"{scratch}/report")
     text = open([os.path.join(dp, f) for dp, _, fs in os.walk(f"{scratch}/report") for f in fs if f.endswith(".csv")][0], encoding="utf-8").read()
     assert text.startswith("﻿source,")
+
+
+def _parse_xer_python(path, content):
+    try:
+        text = content.decode("utf-8")
+    except UnicodeDecodeError:
+        text = content.decode("cp949", errors="ignore")
+    text = text.replace("\r\n", "\n")
+    project = path.rsplit("/", 1)[-1]
+    project = project[:-4] if project.lower().endswith(".xer") else project
+    cells, table, fields, pos = [], None, [], 0
+    for line in text.split("\n"):
+        if line.startswith("%T\t"):
+            table, fields, pos = line[3:].strip(), [], 0
+        elif table is None:
+            continue
+        elif line.startswith("%F\t") and not fields:
+            fields = line.split("\t")[1:]
+        elif line.startswith("%R\t") or line == "%R":
+            pos += 1
+            vals = [v if v != "" else None for v in line.split("\t")[1:]]
+            vals += [None] * (len(fields) - len(vals))
+            cells += [(path, project, table, pos, i + 1, f, vals[i]) for i, f in enumerate(fields)]
+    return cells
+
+
+def test_xer_export_matches_plain_parse_of_real_files(spark, sf001):
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    files = pq.read_table(f"{sf001}/xer_files.parquet", columns=["path", "content"]).to_pylist()
+    want = Counter(c for f in files for c in _parse_xer_python(f["path"], f["content"]))
+    got = Counter(tuple(r) for r in schedules.xer_table_export(spark, sf001).collect())
+    assert got == want
