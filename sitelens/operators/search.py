@@ -30,12 +30,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def search_sentences(df: DataFrame, text_col: str, id_col: str = "entry_id", dedupe: bool = True) -> DataFrame:
-    """(id, sent_pos, sentence) of non-null texts, split after . ! ? and white space; text kept."""
+    """(id, sent_pos, sentence, words) of non-null texts, split after . ! ? and white space; text kept.
+
+    ``words`` (lower-cased letter/digit runs) is computed inside the generator, once per sentence.
+    """
     base = df.select(id_col, text_col).where(F.col(text_col).isNotNull())
     if dedupe:
         base = base.dropDuplicates([id_col])
-    s = F.posexplode(split_sentences(F.col(text_col), SEARCH_SENTENCE_BREAK)).alias("p", "sentence")
-    return base.select(id_col, s).select(id_col, (F.col("p") + 1).cast("int").alias("sent_pos"), "sentence")
+    pieces = F.transform(
+        split_sentences(F.col(text_col), SEARCH_SENTENCE_BREAK),
+        lambda x: F.struct(x.alias("sentence"), words(x).alias("words")),
+    )
+    s = F.posexplode(pieces).alias("p", "s")
+    return base.select(id_col, s).select(id_col, (F.col("p") + 1).cast("int").alias("sent_pos"), "s.sentence", "s.words")
 
 
 def term_counts(df: DataFrame, keys: list[str], text_col: str) -> DataFrame:
@@ -72,7 +79,9 @@ class SearchInputs:
     """
 
     def __init__(self, sentences: DataFrame, queries: DataFrame, query_text: str):
-        vec = sentences.select("entry_id", "sent_pos", "sentence", words(F.col("sentence")).alias("words"))
+        if "words" not in sentences.columns:
+            sentences = sentences.withColumn("words", words(F.col("sentence")))
+        vec = sentences.select("entry_id", "sent_pos", "sentence", "words")
         self.vectors = cut_lineage(vec.withColumn("ss", squared_norm(F.col("words"))))
         self.sentences = self.vectors.select("entry_id", "sent_pos", "sentence")
         self.sent_norms = self.vectors.where(F.col("ss") > 0).select("entry_id", "sent_pos", "ss")

@@ -39,16 +39,16 @@ TEXT_COL = "risk_description"
 
 
 def sentence_tokens(df: DataFrame, text_col: str = TEXT_COL, keep_cols=("entry_id",)) -> DataFrame:
-    """One row per row occurrence and kept sentence: (keep_cols..., sent_pos, tokens). Map-only."""
-    s = F.posexplode(split_sentences(F.col(text_col))).alias("pos", "sentence")
+    """One row per row occurrence and kept sentence: (keep_cols..., sent_pos, tokens). Map-only.
+
+    Tokens are computed inside the generator: a filter on a generator's output cannot be pushed
+    below it, so the cleaning and splitting run once per sentence rather than once per reference.
+    """
+    per_sentence = F.transform(split_sentences(F.col(text_col)), lambda x: content_tokens(strip_patterns(x)))
     return (
         df.where(F.col(text_col).isNotNull())
-        .select(*keep_cols, s)
-        .select(
-            *keep_cols,
-            (F.col("pos") + 1).alias("sent_pos"),
-            content_tokens(strip_patterns(F.col("sentence"))).alias("tokens"),
-        )
+        .select(*keep_cols, F.posexplode(per_sentence).alias("pos", "tokens"))
+        .select(*keep_cols, (F.col("pos") + 1).alias("sent_pos"), "tokens")
         .where(keep_sentence(F.col("tokens")))
     )
 
