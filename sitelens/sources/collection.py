@@ -106,6 +106,11 @@ def field_type_profile(docs: DataFrame, fields=("approved", "cost_estimate")) ->
     )
 
 
+# Formats that store folders of files: a backup in one of these is a new numbered snapshot folder
+# (older ones are kept); any other format is a connector that replaces the target collection.
+FILE_FORMATS = ("parquet", "json", "orc", "csv", "avro", "text", "delta")
+
+
 def replace_backup(snapshot: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Replace the backup collection at ``target`` with ``snapshot``, keeping document ids.
 
@@ -117,7 +122,7 @@ def replace_backup(snapshot: DataFrame, target: str, fmt: str = "parquet", optio
     snap = cut_lineage(snapshot)
     if snap.isEmpty():
         raise ValueError("refusing to replace the backup with an empty snapshot")
-    if fmt in ("parquet", "json", "orc"):
+    if fmt in FILE_FORMATS:
         v = latest_version(snap.sparkSession, target)
         write_snapshot(snap, target, 0 if v is None else v + 1)
     else:
