@@ -123,8 +123,8 @@ def replace_backup(snapshot: DataFrame, target: str, fmt: str = "parquet", optio
     if snap.isEmpty():
         raise ValueError("refusing to replace the backup with an empty snapshot")
     if fmt in FILE_FORMATS:
-        v = latest_version(snap.sparkSession, target)
-        write_snapshot(snap, target, 0 if v is None else v + 1)
+        v = latest_version(snap.sparkSession, target, fmt)
+        write_snapshot(snap, target, 0 if v is None else v + 1, fmt)
     else:
         snap.write.format(fmt).options(**(options or {})).mode("overwrite").save(target)
     return snap

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
+def latest_version(spark: SparkSession, root: str, fmt: str = "parquet") -> int | None:
     """Highest snapshot number under ``root``, or None when there is none yet."""
     try:
-        v = spark.read.parquet(root).select("v").distinct().agg(F.max("v")).first()[0]
+        v = spark.read.format(fmt).load(root).select("v").distinct().agg(F.max("v")).first()[0]
     except AnalysisException:
         return None
     return None if v is None else int(v)
@@ -24,8 +24,8 @@ def read_snapshot(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{root}/v={version}")
 
 
-def write_snapshot(df: DataFrame, root: str, version: int) -> str:
+def write_snapshot(df: DataFrame, root: str, version: int, fmt: str = "parquet") -> str:
     """Write ``df`` as snapshot ``version``; fails if that folder already exists."""
     path = f"{root}/v={version}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").format(fmt).save(path)
     return path
