@@ -95,3 +95,37 @@ def test_classification_report(spark):
     assert (r["c"].precision, r["c"].recall, r["c"].f1) == (0.0, 0.0, 0.0)
     assert abs(r["accuracy"].precision - 0.6) < 1e-12
     assert abs(r["macro avg"].f1 - 4 / 9) < 1e-12 and abs(r["weighted avg"].f1 - 8 / 15) < 1e-12
+
+
+def test_standing_table_merge_is_incremental_and_idempotent(spark, scratch):
+    import datetime as dt
+
+    from sitelens.plans.risk_register import merge_latest_versions
+
+    cols = "entry_id bigint, board_id string, risk_code string, version int, region string, risk_category string, " \
+           "risk_description string, risk_rating double, loaded_at timestamp_ntz"
+    t = dt.datetime(2024, 1, 1)
+    first = [(1, "B", "R1", 1, "n", "c", "old", 1.0, t), (2, "B", "R2", 1, "n", "c", "x", 2.0, t)]
+    # A late row: version 2 of R1 loaded before a repeat of version 1 arrives again.
+    second = [(3, "B", "R1", 2, "n", "c", "new", 5.0, t), (1, "B", "R1", 1, "n", "c", "old", 1.0, t + dt.timedelta(days=9))]
+    root = f"{scratch}/standing"
+    merge_latest_versions(spark, spark.createDataFrame(first, cols), root)
+    after = merge_latest_versions(spark, spark.createDataFrame(second, cols), root)
+    state = {r.risk_code: (r.version, r.risk_description, r.n_versions) for r in after.collect()}
+    assert state == {"R1": (2, "new", 2), "R2": (1, "x", 1)}
+    again = merge_latest_versions(spark, spark.createDataFrame(first + second, cols), root)
+    assert {r.risk_code: (r.version, r.risk_description, r.n_versions) for r in again.collect()} == state
+
+
+def test_backup_refuses_empty_snapshot(spark, scratch):
+    import pytest
+
+    from sitelens.sources.collection import replace_backup
+
+    empty = spark.createDataFrame([], "doc_key string, title string")
+    with pytest.raises(ValueError):
+        replace_backup(empty, f"{scratch}/backup")
+    full = spark.createDataFrame([("k1", "t")], "doc_key string, title string")
+    replace_backup(full, f"{scratch}/backup")
+    replace_backup(full, f"{scratch}/backup")
+    assert sorted(spark.read.parquet(f"{scratch}/backup").select("v").distinct().toPandas().v) == [0, 1]
