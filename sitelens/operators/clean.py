@@ -61,3 +61,27 @@ def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     if unknown:
         raise ValueError(f"unknown columns: {unknown}")
     return df.drop(*cols)
+
+
+def select_rename(df: DataFrame, mapping: dict[str, str], constants: dict | None = None) -> DataFrame:
+    """Keep, order and rename columns (``{source: target}``, in order), then add constant columns."""
+    cols = [F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()]
+    cols += [F.lit(v).alias(k) for k, v in (constants or {}).items()]
+    return df.select(*cols)
+
+
+def drop_missing(df: DataFrame, how: str = "any", subset: Sequence[str] | None = None) -> DataFrame:
+    """Drop rows missing any (or all) of ``subset`` (default every column); NaN counts as missing."""
+    cols = list(subset or df.columns)
+    flags = [is_missing(df, c) for c in cols]
+    if how == "any":
+        cond = F.lit(False)
+        for f in flags:
+            cond = cond | f
+    elif how == "all":
+        cond = F.lit(True)
+        for f in flags:
+            cond = cond & f
+    else:
+        raise ValueError("how must be 'any' or 'all'")
+    return df.where(~cond)

@@ -129,3 +129,12 @@ def test_backup_refuses_empty_snapshot(spark, scratch):
     replace_backup(full, f"{scratch}/backup")
     replace_backup(full, f"{scratch}/backup")
     assert sorted(spark.read.parquet(f"{scratch}/backup").select("v").distinct().toPandas().v) == [0, 1]
+
+
+def test_select_rename_and_drop_missing(spark):
+    from sitelens.operators.clean import drop_missing, select_rename
+
+    df = spark.createDataFrame([(1, None, float("nan")), (2, "b", 1.0), (None, None, None)], "a int, b string, c double")
+    assert select_rename(df, {"b": "B", "a": "A"}, {"k": 0}).columns == ["B", "A", "k"]
+    assert [r.a for r in drop_missing(df).collect()] == [2]
+    assert sorted((r.a for r in drop_missing(df, "all").collect()), key=str) == [1, 2]
