@@ -125,3 +125,26 @@ def document_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out predictions of the default (random forest) document-type classifier."""
     preds, report, _ = classify_documents(spark, _titles(spark, tables_dir))
     return preds
+
+
+# Reference SQL (DuckDB) over the view ``doc_titles``. RE2's \s is ASCII only, so Unicode spaces are
+# listed with \p{Z} and the remaining white-space code points.
+_CLEAN_TITLE_SQL = (
+    "trim(regexp_replace(regexp_replace(file_name, '[-=+%^,#&_/?:.@*\"※~ㆍ0-9!』‘|()\\[\\]`''…》”“’·]', ' ', 'g'), "
+    "'[\\t\\n\\x0B\\f\\r \\x{85}\\p{Z}]+', ' ', 'g'))"
+)
+
+DOCUMENT_TITLE_CLEANING_SQL = f"""
+WITH k AS (SELECT title_id, {_CLEAN_TITLE_SQL} AS clean_name, doc_type FROM doc_titles
+           WHERE file_name IS NOT NULL AND doc_type IS NOT NULL)
+SELECT title_id, clean_name, doc_type, (dense_rank() OVER (ORDER BY doc_type) - 1)::INT AS label_index FROM k
+"""
+
+TITLE_TERMS_BY_TYPE_SQL = f"""
+WITH k AS (SELECT title_id, doc_type, {_CLEAN_TITLE_SQL} AS clean_name FROM doc_titles
+           WHERE file_name IS NOT NULL AND doc_type IS NOT NULL),
+w AS (SELECT doc_type, unnest(list_distinct(list_filter(string_split(clean_name, ' '), lambda x: x <> ''))) AS word FROM k),
+c AS (SELECT doc_type, word, count(*)::BIGINT AS n_rows FROM w GROUP BY 1, 2)
+SELECT doc_type, rank::INT AS rank, word, n_rows FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_type ORDER BY n_rows DESC, word) AS rank FROM c) WHERE rank <= 5
+"""

@@ -155,3 +155,15 @@ SELECT doc_key, j->>'$.title' AS title, j->>'$.status' AS status,
        THEN TRY_CAST(trim(j->>'$.cost_estimate') AS DOUBLE) ELSE 0 END AS cost_estimate
 FROM f WHERE j->>'$.boardId' = 'BRD-000000'
 """
+
+REST_FETCH_FAILURES_SQL = """
+WITH cat AS (""" + REST_CATALOG_TABLES_SQL + """),
+resp AS (SELECT url, status, body FROM api_bodies),
+j AS (
+  SELECT c.catalog_url, c.name,
+         CASE WHEN r.url IS NULL THEN 'missing' WHEN r.status <> 200 THEN 'status'
+              WHEN NOT coalesce(json_valid(r.body) AND json_type(r.body::JSON) = 'OBJECT'
+                                AND json_type(r.body::JSON, '$.value') = 'ARRAY', false) THEN 'no_value' END AS reason
+  FROM cat c LEFT JOIN resp r ON r.url = c.catalog_url || c.name || '/')
+SELECT DISTINCT catalog_url, name, reason FROM j WHERE reason IS NOT NULL
+"""

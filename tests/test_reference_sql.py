@@ -38,6 +38,9 @@ CASES = [
     (search.sentence_scores_per_document, search.SENTENCE_SCORES_PER_DOCUMENT_SQL),
     (schedules.xer_latest_exports, schedules.XER_LATEST_EXPORTS_SQL),
     (schedules.outline_date_quality, schedules.OUTLINE_DATE_QUALITY_SQL),
+    (ingest.rest_fetch_failures, ingest.REST_FETCH_FAILURES_SQL),
+    (documents.document_title_cleaning, documents.DOCUMENT_TITLE_CLEANING_SQL),
+    (documents.title_terms_by_type, documents.TITLE_TERMS_BY_TYPE_SQL),
 ]
 
 
