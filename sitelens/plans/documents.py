@@ -127,7 +127,7 @@ def document_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preds
 
 
-# Reference SQL (DuckDB) over the view ``doc_titles``. RE2's \s is ASCII only, so Unicode spaces are
+# Equivalent SQL (DuckDB) over the view ``doc_titles``. RE2's \s is ASCII only, so Unicode spaces are
 # listed with \p{Z} and the remaining white-space code points.
 _CLEAN_TITLE_SQL = (
     "trim(regexp_replace(regexp_replace(file_name, '[-=+%^,#&_/?:.@*\"※~ㆍ0-9!』‘|()\\[\\]`''…》”“’·]', ' ', 'g'), "

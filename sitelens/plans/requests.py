@@ -48,7 +48,7 @@ def request_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return latency_quantiles(read_table(spark, tables_dir, "score_requests"))
 
 
-# Reference SQL (DuckDB) for the request-log jobs whose result is exact.
+# Equivalent SQL (DuckDB) for the request-log jobs whose result is exact.
 REQUEST_VOLUME_PER_HOUR_SQL = """
 WITH per_id AS (
   SELECT date_trunc('hour', sent_at) AS w, request_id, count(*) AS n, min(received_at) AS fr, min(sent_at) AS s

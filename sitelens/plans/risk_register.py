@@ -168,7 +168,7 @@ def utf16_sheet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select(F.col("entry_id").cast("bigint"), *SHEET_COLS[1:])
 
 
-# Reference SQL (DuckDB) over the view ``risk_register``.
+# Equivalent SQL (DuckDB) over the view ``risk_register``.
 DROP_RARE_CATEGORIES_SQL = """
 WITH s1 AS (
   SELECT * FROM risk_register WHERE region IS NULL

@@ -175,7 +175,7 @@ def approx_distinct_terms_by_board(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
-# Reference SQL (DuckDB) for the jobs above, over the table registered as a view ``risk_register``.
+# Equivalent SQL (DuckDB) for the jobs above, over the table registered as a view ``risk_register``.
 # DuckDB has no look-behind, so sentence breaks become a marker character before splitting.
 _STOP_LIST_SQL = "[" + ", ".join(
     "'" + w.replace("'", "''") + "'" for w in sorted(set(ENGLISH_STOP_WORDS) | set(SHEET_DELETE_WORDS))

@@ -288,7 +288,7 @@ def quarantine_outline_rows(spark: SparkSession, tables_dir: str, out_dir: str)
     t.join(outline_date_quality(spark, tables_dir), ["row_id", "project"]).write.parquet(out_dir)
 
 
-# Reference SQL (DuckDB) for the schedule jobs that need no text decoding.
+# Equivalent SQL (DuckDB) for the schedule jobs that need no text decoding.
 XER_LATEST_EXPORTS_SQL = r"""
 WITH f AS (SELECT regexp_replace(regexp_extract(path, '[^/]*$', 0), '(?i)\.xer$', '') AS project, path, modification_time
            FROM xer_files),

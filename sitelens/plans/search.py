@@ -58,7 +58,7 @@ def sentence_scores_per_document(spark: SparkSession, tables_dir: str) -> DataFr
     return d.select(F.col("query_id").alias("phrase_id"), "entry_id", "distances", "best")
 
 
-# Reference SQL (DuckDB): brute force over every (phrase, sentence) pair.
+# Equivalent SQL (DuckDB): brute force over every (phrase, sentence) pair.
 _SEARCH_CTE_SQL = """
 WITH d AS (SELECT DISTINCT ON (entry_id) entry_id, risk_description FROM risk_register WHERE risk_description IS NOT NULL),
 p AS (SELECT entry_id, list_filter(string_split(regexp_replace(risk_description, '([.!?])\\s+', '\\1' || chr(1), 'g'), chr(1)),

@@ -1,4 +1,4 @@
-"""Jobs against their DuckDB reference SQL on the sf0.01 tables."""
+"""Jobs against equivalent DuckDB SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -61,7 +61,7 @@ def duck(sf001):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_equals_reference_sql(spark, sf001, duck, job, sql):
+def test_job_equals_equivalent_sql(spark, sf001, duck, job, sql):
     df = job(spark, sf001)
     cols = df.columns
     got = collections.Counter(tuple(_cell(r[c]) for c in cols) for r in df.toArrow().to_pylist())
