@@ -11,6 +11,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelens.functions.dates import as_utc_instant, micros_between, utc_wall_clock
+
 REQUEST_SCHEMA = "request_id string, sent_at timestamp_ntz, received_at timestamp_ntz, body string"
 
 
@@ -104,7 +106,7 @@ def dedup_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, r
     row once and drop its state, so state stays bounded by the ids seen in the last window.
     """
     gap = f"{_seconds(retry_window) + 1} seconds"
-    s = request_source(spark, source, files_per_trigger).withColumn("received_ts", F.col("received_at").cast("timestamp"))
+    s = request_source(spark, source, files_per_trigger).withColumn("received_ts", as_utc_instant(F.col("received_at")))
     out = (
         s.withWatermark("received_ts", retry_window)
         .groupBy(F.session_window("received_ts", gap), "request_id")
@@ -125,16 +127,16 @@ def volume_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
     stage two counts rows, distinct ids and late ids per window. Both are event-time aggregations on
     sent_at with the same watermark, so each window is emitted once when it can no longer change.
     """
-    s = request_source(spark, source, files_per_trigger).withColumn("sent_ts", F.col("sent_at").cast("timestamp"))
+    s = request_source(spark, source, files_per_trigger).withColumn("sent_ts", as_utc_instant(F.col("sent_at")))
     per_id = (
         s.withWatermark("sent_ts", lateness)
         .groupBy(F.window("sent_ts", "1 hour").alias("w"), "request_id")
         .agg(F.count(F.lit(1)).alias("rows"), F.min("received_at").alias("first_received"), F.min("sent_at").alias("sent_at"))
     )
-    late = (F.unix_micros(F.col("first_received").cast("timestamp")) - F.unix_micros(F.col("sent_at").cast("timestamp"))) > late_after_seconds * 1_000_000
+    late = micros_between(F.col("sent_at"), F.col("first_received")) > late_after_seconds * 1_000_000
     per_window = per_id.groupBy("w").agg(
         F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("n_requests"), F.count_if(late).alias("n_late")
-    ).select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "n_rows", "n_requests", "n_late")
+    ).select(utc_wall_clock(F.col("w.start")).alias("window_start"), "n_rows", "n_requests", "n_late")
     q = (per_window.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
          .outputMode("append").trigger(availableNow=True).start())
     run_to_end(q)
@@ -150,7 +152,7 @@ def hourly_volume(df: DataFrame, late_after_seconds: int = 600) -> DataFrame:
     per_id = df.groupBy(F.date_trunc("hour", F.col("sent_at")).alias("window_start"), "request_id").agg(
         F.count(F.lit(1)).alias("rows"), F.min("received_at").alias("first_received"), F.min("sent_at").alias("sent_at")
     )
-    late = (F.unix_micros(F.col("first_received").cast("timestamp")) - F.unix_micros(F.col("sent_at").cast("timestamp"))) > late_after_seconds * 1_000_000
+    late = micros_between(F.col("sent_at"), F.col("first_received")) > late_after_seconds * 1_000_000
     return per_id.groupBy("window_start").agg(
         F.sum("rows").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_requests"), F.count_if(late).alias("n_late")
     ).select(F.col("window_start").cast("timestamp_ntz").alias("window_start"), "n_rows", "n_requests", "n_late")
@@ -158,7 +160,7 @@ def hourly_volume(df: DataFrame, late_after_seconds: int = 600) -> DataFrame:
 
 def latency_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per sent_at day: exact row count and approximate median and 95th-percentile delivery delay."""
-    delay = (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("sent_at").cast("timestamp"))) / 1e6
+    delay = micros_between(F.col("sent_at"), F.col("received_at")) / 1e6
     q = F.percentile_approx(delay, [0.5, 0.95], accuracy)
     return df.groupBy(F.to_date("sent_at").alias("day")).agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "day", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")
