@@ -74,12 +74,15 @@ def fit_toxicity_model(labelled: DataFrame, fairness: float = 1.0, penalty: floa
     ]
     swaps = Rows.of([np.concatenate(x) for x in changes], [np.repeat([1.0, -1.0], [len(a), len(b)]) for a, b in changes])
     width = 1 << BITS
+    # Toxic and other texts count equally, however rare the toxic ones are.
+    share = max(label.mean(), 1 / len(label))
+    weight = np.where(label == 1, 0.5 / share, 0.5 / max(1 - share, 1 / len(label)))
 
     def loss(w: np.ndarray) -> tuple[float, np.ndarray]:
         margin = texts.times(w[:-1]) + w[-1]
-        error = 1 / (1 + np.exp(-margin)) - label
+        error = weight * (1 / (1 + np.exp(-margin)) - label)
         change = swaps.times(w[:-1])
-        value = np.mean(np.logaddexp(0, margin) - label * margin) + fairness * (change @ change) / len(label)
+        value = np.mean(weight * (np.logaddexp(0, margin) - label * margin)) + fairness * (change @ change) / len(label)
         slope = texts.back(error, width) + 2 * fairness * swaps.back(change, width)
         return value, np.append(slope, error.sum()) / len(label)
 
