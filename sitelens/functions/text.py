@@ -59,12 +59,13 @@ def split_sentences(text: Column, pattern: str = SENTENCE_BREAK) -> Column:
 def strip_patterns(text: Column, patterns: Iterable[str] = SHEET_DELETE_PATTERNS) -> Column:
     """Delete each regex in turn (nothing replaces a match), then lower-case.
 
-    Runs as one pass of the patterns as ordered alternatives. That equals deleting them one after
-    another: a deletion can only join text into a match for a pattern that has already run, which
-    the sequential form would not re-scan either, and at any position an earlier pattern is tried
-    first.
+    The first pattern is deleted on its own, as what it leaves may join into a match for a later one
+    (``</<p>p>``). The others run as one pass of ordered alternatives: what one of the sheet patterns
+    joins together, a later one deletes either way.
     """
-    combined = "|".join(f"(?:{p})" for p in patterns)
+    first, *others = patterns
+    text = F.regexp_replace(text, first, "")
+    combined = "|".join(f"(?:{p})" for p in others)
     return F.lower(F.regexp_replace(text, combined, ""))
 
 

@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.operators.profile import is_missing
+from sitelens.session import cut_lineage
 
 
 def drop_rare_categories(df: DataFrame, cols: Sequence[str], tol: int = 5) -> DataFrame:
     """For each column in turn, drop rows whose value occurs fewer than ``tol`` times among the rows
-    still present. Nulls are kept. One pass. Each step is an aggregation plus an anti-join against
-    the rare values; adaptive execution broadcasts that small side when its measured size allows.
+    still present. Nulls are kept. One pass.
+
+    The passes run on the counted combinations of values, one row for each, so ``df`` is read once to
+    count them and once to keep the rows whose combination is left.
     """
+    found = cut_lineage(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows of these")))
     for c in cols:
-        rare = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") < tol)
-        df = df.join(rare.select(c), c, "left_anti")
-    return df
+        rare = found.where(F.col(c).isNotNull()).groupBy(c).agg(F.sum("rows of these").alias("n")).where(F.col("n") < tol)
+        found = found.join(rare.select(c), c, "left_anti")
+    left = found.select(*[F.col(c).alias(f"left {c}") for c in cols])
+    return df.join(left, reduce(and_, [df[c].eqNullSafe(left[f"left {c}"]) for c in cols]), "left_semi")
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:

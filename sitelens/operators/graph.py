@@ -101,14 +101,14 @@ def prune_by_degree(edges: DataFrame, min_degree: int = 10) -> PrunedGraph:
     return PrunedGraph(nodes, restrict_edges(edges, nodes))
 
 
-def k_core(edges: DataFrame, k: int = 10, max_rounds: int = 10_000) -> DataFrame:
+def k_core(edges: DataFrame, k: int = 10) -> DataFrame:
     """Edges of the k-core: repeat the degree cut until every remaining node has degree >= k.
 
     Each round is one aggregation and two semi-joins; the edge set is checkpointed every round so the
     plan stays short however many rounds the graph needs.
     """
     current = cut_lineage(edges)
-    for _ in range(max_rounds):
+    while True:
         low = node_degree(current).where(F.col("degree") < k)
         if low.isEmpty():
             return current
@@ -118,10 +118,9 @@ def k_core(edges: DataFrame, k: int = 10, max_rounds: int = 10_000) -> DataFrame
             .join(low_words.withColumnRenamed("word", "dst"), "dst", "left_anti")
             .select("src", "dst", "weight", "total_weight")
         )
-    raise RuntimeError(f"k-core did not converge in {max_rounds} rounds")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(word, component, component_size) for every end of an edge; component = smallest word reached.
 
     Min-label propagation with pointer jumping: each round a node takes the smallest label among itself
@@ -136,7 +135,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     )
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("word")).distinct()
     labels = cut_lineage(nodes.select("word", F.col("word").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         nb = (
             both.join(labels.withColumnRenamed("word", "v"), "v")
             .groupBy(F.col("u").alias("word"))
@@ -160,8 +159,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
         labels = new_labels
         if changed.isEmpty():
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "word", F.col("label").alias("component"), F.col("component_size").cast("bigint")

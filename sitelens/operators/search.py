@@ -2,8 +2,8 @@
 
 Vectors are sparse (word -> count). Scoring joins sentence words to query words on the word, so a
 (query, sentence) pair is formed only when they share a word; every other pair has dot product 0,
-which the operators account for exactly without forming it. The query side is broadcast only after
-its row count has been checked.
+which the operators account for exactly without forming it. Adaptive execution broadcasts the query
+side where its measured size allows.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from sitelens.functions.text import SEARCH_SENTENCE_BREAK, split_sentences, words
 from sitelens.session import cut_lineage
 
-MAX_BROADCAST_QUERY_WORDS = 2_000_000
-
 # Sentences of this many space-separated pieces or more are not embedded by the image-text model
 # and score -999.
 DOT_MAX_PIECES = 77
@@ -24,11 +22,6 @@ DOT_LONG_SCORE = -999.0
 TIE_DIGITS = 12
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows; otherwise leave the join to a shuffle."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def search_sentences(df: DataFrame, text_col: str, id_col: str = "entry_id", dedupe: bool = True) -> DataFrame:
     """(id, sent_pos, sentence, words) of non-null texts, split after . ! ? and white space; text kept.
 
@@ -74,7 +67,7 @@ class SearchInputs:
 
     Each sentence row carries its word array and squared norm, computed in the row. The dot product
     with a query is the sum, over the sentence's word occurrences, of the query's count of that word,
-    so scoring is one explode, one join to the (size-checked, broadcast) query words and one partial
+    so scoring is one explode, one join to the query words and one partial
     aggregate per (query, sentence).
     """
 
@@ -89,7 +82,7 @@ class SearchInputs:
         self.query_norms = queries.select("query_id").join(
             norms(self.query_counts, ["query_id"], "qq"), "query_id", "left"
         ).select("query_id", F.coalesce("qq", F.lit(0)).alias("qq"))
-        q = broadcast_if_small(self.query_counts.select("query_id", "word", F.col("cnt").alias("qc")), MAX_BROADCAST_QUERY_WORDS)
+        q = self.query_counts.select("query_id", "word", F.col("cnt").alias("qc"))
         self.dots = (
             self.vectors.select("entry_id", "sent_pos", F.explode("words").alias("word"))
             .join(q, "word")
@@ -101,7 +94,7 @@ class SearchInputs:
         """(query_id, entry_id, sent_pos, distance) for pairs sharing a word (distance < 1)."""
         return (
             self.dots.join(self.sent_norms, ["entry_id", "sent_pos"])
-            .join(F.broadcast(self.query_norms), "query_id")
+            .join(self.query_norms, "query_id")
             .select("query_id", "entry_id", "sent_pos",
                     (F.lit(1.0) - F.col("dot") / F.sqrt(F.col("qq") * F.col("ss"))).alias("distance"))
         )
@@ -158,25 +151,21 @@ def top_k_by_cosine(inp: SearchInputs, k: int = 5) -> DataFrame:
     )
 
 
-def distances_per_document(inp: SearchInputs, max_queries: int = 10_000) -> DataFrame:
+def distances_per_document(inp: SearchInputs, block: int = 1000) -> DataFrame:
     """(query_id, entry_id, distances in sent_pos order, best) for every query and document.
 
-    The result has one row per (query, document) by definition. Each document row is expanded over
-    the query ids (checked to be at most ``max_queries``); distances of pairs sharing no word are 1,
-    or null where a vector is zero.
+    The result has one row per (query, document) by definition. Documents meet the queries in blocks of
+    about ``block``; distances of pairs sharing no word are 1, or null where a vector is zero.
     """
-    qn = inp.query_norms
-    n_q = qn.count()
-    if n_q > max_queries:
-        raise ValueError(f"{n_q} queries exceed the per-document expansion limit of {max_queries}")
-    ids = [(r["query_id"], r["qq"]) for r in qn.collect()]
+    blocks = inp.query_norms.count() // block + 1
+    queries = inp.query_norms.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
     doc = (
         inp.vectors.select("entry_id", "sent_pos", "ss")
         .groupBy("entry_id")
         .agg(F.sort_array(F.collect_list(F.struct("sent_pos", F.coalesce("ss", F.lit(0)).alias("ss")))).alias("sents"))
     )
-    qarr = F.array(*[F.struct(F.lit(q).cast("bigint").alias("query_id"), F.lit(qq).cast("bigint").alias("qq")) for q, qq in ids]) if ids else F.array()
-    grid = doc.select("entry_id", "sents", F.explode(qarr).alias("q")).select("entry_id", "sents", "q.query_id", "q.qq")
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
+    grid = doc.select("entry_id", "sents", every.alias("block")).join(queries, "block").select("entry_id", "sents", "query_id", "qq")
     dots = inp.dots.groupBy("query_id", "entry_id").agg(F.map_from_entries(F.collect_list(F.struct("sent_pos", "dot"))).alias("dots"))
     joined = grid.join(dots, ["query_id", "entry_id"], "left")
     dist = F.transform(

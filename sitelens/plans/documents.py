@@ -82,16 +82,19 @@ FROM doc_titles WHERE doc_type IS NOT NULL GROUP BY doc_type
 TITLE_DIM = 1024
 
 
-def _classifier(model: str, n_features: int, n_classes: int, seed: int):
+def _classifier(model: str, train: DataFrame, n_features: int, n_classes: int, seed: int):
     if model == "RF":
         return [RandomForestClassifier(featuresCol="features", labelCol="label_index", numTrees=500,
                                        featureSubsetStrategy="sqrt", maxDepth=30, seed=seed)]
     if model == "SVM":
+        from sitelens.ml.estimators import rbf_gamma_scale
         from sitelens.ml.stages import RandomFourierFeatures
 
+        # C = 1 on the sum of losses is a penalty of 1 / rows on their mean.
+        gamma, _ = rbf_gamma_scale(train, "features")
         rff = RandomFourierFeatures(inputCol="features", outputCol="rff", numFeatures=1024, inputDim=n_features,
-                                    gamma=1.0 / n_features, seed=seed)
-        svm = OneVsRest(classifier=LinearSVC(regParam=1.0 / n_features, maxIter=50), featuresCol="rff", labelCol="label_index")
+                                    gamma=gamma, seed=seed)
+        svm = OneVsRest(classifier=LinearSVC(regParam=1.0 / max(train.count(), 1), maxIter=50), featuresCol="rff", labelCol="label_index")
         return [rff, svm]
     return [MultilayerPerceptronClassifier(featuresCol="features", labelCol="label_index",
                                            layers=[n_features, 100, n_classes], seed=seed, maxIter=200)]
@@ -111,7 +114,8 @@ def classify_documents(spark: SparkSession, titles: DataFrame, model: str = "RF"
     flagged = feats.withColumn("is_test", holdout_flag(F.col("title_id"), 0.2, seed))
     train, test = flagged.where(~F.col("is_test")), flagged.where(F.col("is_test"))
     text = [Tokenizer(inputCol="clean_name", outputCol="words"), HashingTF(inputCol="words", outputCol="features", numFeatures=TITLE_DIM)]
-    pipeline = Pipeline(stages=text + _classifier(model, TITLE_DIM, labels, seed)).fit(train)
+    words = PipelineModel(stages=text)
+    pipeline = Pipeline(stages=text + _classifier(model, words.transform(train), TITLE_DIM, labels, seed)).fit(train)
     back = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(indexer.labels))
     fitted = PipelineModel(stages=list(pipeline.stages) + [back])
     path = model_path or run_folder(spark, f"doc_type_{model.lower()}")

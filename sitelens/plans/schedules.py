@@ -25,12 +25,6 @@ from sitelens.sources.xer import (
     xer_rows,
 )
 
-REPORT_COLUMNS = [
-    "WBS", "Type", "WBS Name", "Activity ID", "Activity Name", "Original Duration", "Float",
-    "Start", "Finish", "Early Start", "Early Finish", "Late Start", "Late Finish",
-    "BL_Project Start", "BL_Project Finish", "Activity Percentage Complete",
-]
-
 TREE = ["file", "project"]
 
 
@@ -48,9 +42,9 @@ def xer_table_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return xer_cells(xer_rows(_files(spark, tables_dir)))
 
 
-def export_xer_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> list[str]:
-    """Write each table of each file as CSV with a header: ``out_dir/<table>/project=<project>/``."""
-    return write_xer_tables(parsed_rows(_files(spark, tables_dir)), out_dir)
+def export_xer_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write each table of each file as its own CSV with a header, in a folder per project and export."""
+    write_xer_tables(xer_rows(_files(spark, tables_dir)), out_dir)
 
 
 def xer_task_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,12 +70,12 @@ def xer_rows(files: DataFrame) -> DataFrame:
         F.filter(lines, lambda l: l.startswith("%F\t") | (l == "%F")).alias("f_lines"),
         F.filter(lines, lambda l: l.startswith("%R\t") | (l == "%R")).alias("r_lines"),
     )
-    fields = F.slice(F.split(F.col("f_lines")[0], "\t", -1), 2, 1 << 20)
+    fields = after_tag(F.col("f_lines")[0])
     rows = tables.select(
         "path", "project", "table_name", fields.alias("fields"),
         F.posexplode("r_lines").alias("pos", "r_line"),
     )
-    raw = F.transform(F.slice(F.split(F.col("r_line"), "\t", -1), 2, 1 << 20), lambda v: F.when(v != "", v))
+    raw = F.transform(after_tag(F.col("r_line")), lambda v: F.when(v != "", v))
     return rows.select(
         "path",
         "project",
@@ -98,6 +98,12 @@ def xer_rows(files: DataFrame) -> DataFrame:
     )
 
 
+def after_tag(line: Column) -> Column:
+    """All tab-separated parts of a line but its tag."""
+    parts = F.split(line, "\t", -1)
+    return F.slice(parts, F.lit(2), F.size(parts))
+
+
 def xer_cells(rows: DataFrame) -> DataFrame:
     """Long form: one row per (file, table, row, field) with the value as text or null."""
     return rows.select(
@@ -152,17 +158,22 @@ def calendar_table(rows: DataFrame) -> DataFrame:
     )
 
 
-def write_xer_tables(rows: DataFrame, out_dir: str) -> list[str]:
-    """One CSV with header per table under ``out_dir/<table>/project=<project>/``; no index column.
+def _csv_line(values: Column) -> Column:
+    """``values`` as one CSV line; text with commas or quotes is quoted, null is empty."""
+    quoted = lambda v: F.when(v.rlike('[",\r\n]'), F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(v)
+    return F.array_join(F.transform(values, lambda v: F.coalesce(quoted(v), F.lit(""))), ",")
+
 
-    The parsed rows should be persisted or checkpointed by the caller; table names and field lists
-    (a few dozen strings) are the only data brought to the driver.
+def write_xer_tables(rows: DataFrame, out_dir: str) -> None:
+    """Write each table of each file as one CSV with a header of its own fields.
+
+    The folders are ``out_dir/project=<project>/export=<folder the file lay in>/table=<name>/``, so
+    exports of one project stay apart. A table without rows has no file.
     """
-    layout = rows.groupBy("table_name").agg(F.array_distinct(F.flatten(F.collect_set("fields"))).alias("fields"))
-    written = []
-    for r in layout.collect():
-        fields = list(r["fields"])
-        xer_table(rows, r["table_name"], fields).drop("row_pos").write.partitionBy("project").option("header", True).option("escape", '"').option(
-            "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{out_dir}/{r['table_name']}")
-        written.append(r["table_name"])
-    return written
+    lines = rows.select(
+        "project", F.regexp_extract("path", r"([^/]*)/[^/]*$", 1).alias("export"), F.col("table_name").alias("table"), "row_pos", "fields", "values"
+    )
+    first = F.when(F.col("row_pos") == 1, F.array(_csv_line(F.col("fields")), _csv_line(F.col("values")))).otherwise(F.array(_csv_line(F.col("values"))))
+    folders = ["project", "export", "table"]
+    placed = lines.repartition(*folders).sortWithinPartitions(*folders, "row_pos")
+    placed.select(*folders, F.explode(first).alias("value")).write.partitionBy(*folders).text(out_dir)
