@@ -4,9 +4,10 @@
    SetSketch registers. Documents with equal sets collapse into one, so exact copies never form pairs.
 2. Bands of registers are hashed; documents that agree in a band share a bucket. At the threshold of 0.8
    a pair shares none of the 32 bands of six registers with a chance of 0.00006.
-3. Each bucket's members are first compared with its smallest document only. Where that leaves a bucket
-   in several groups, the pairs across groups follow. A large group of near copies thus costs one
-   comparison for each member, and no link is lost that could join two groups.
+3. Each bucket's members are first compared with one leader only, the document that shares most buckets
+   with others: among near copies that is the one closest to all. Where that leaves a bucket in several
+   groups, the pairs across groups follow, so no link is lost that could join two groups. A large group of
+   near copies costs one comparison for each member; documents just below the threshold are compared.
 4. A pair is dropped if the sketches' joint likelihood puts it far below the threshold; all others are
    compared on their full shingle sets.
 """
@@ -108,19 +109,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     sketched = described.join(distinct.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     width = 2 * ROWS
     bands = sketched.select(
-        "doc_id", F.explode(F.array(*[F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)) for i in range(BANDS)])).alias("band")
+        "doc_id", "n_shingles",
+        F.explode(F.array(*[F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)) for i in range(BANDS)])).alias("band"),
     )
-    buckets = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = staged(bands.join(buckets, "band"), "near-duplicate-buckets")
-    stars = members.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = staged(bands.join(shared, "band"), "near-duplicate-buckets")
+    central = members.groupBy("doc_id").agg(F.sum("n").alias("central"))
+    leaders = members.join(central, "doc_id").groupBy("band").agg(F.max_by("doc_id", F.struct("central", "doc_id")).alias("leader"))
+    stars = members.join(leaders, "band").where("doc_id != leader")
+    stars = stars.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
     links = _confirmed(stars, sketched, docs, shingle_words, percent)
     grouped = staged(
-        members.drop("leader").join(connected(links), "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")),
+        members.drop("n").join(connected(links), "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")),
         "near-duplicate-rest",
     )
     split = grouped.groupBy("band").agg((F.min("component_id") != F.max("component_id")).alias("split")).where("split").select("band")
     rest = grouped.join(split, "band")
-    across = rest.alias("x").join(rest.alias("y"), F.expr("x.band = y.band and x.component_id < y.component_id"))
+    alike = f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"
+    across = rest.alias("x").join(rest.alias("y"), F.expr(f"x.band = y.band and x.component_id < y.component_id and {alike}"))
     across = across.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
     links = links.unionByName(_confirmed(across.join(stars, ["a", "b"], "left_anti"), sketched, docs, shingle_words, percent))
     groups = distinct.join(connected(links).withColumnRenamed("doc_id", "first_id"), "first_id", "left")
