@@ -5,9 +5,11 @@ the bucket identifiers at later offsets. The same refinement runs here over a cl
 
 * Every position gets identifiers for its next 1, 2, 4 … 32 bytes, each made from two identifiers of
   half the length, and from the 32-byte ones those for 64, 128 and ``min_bytes``.
-* The smallest 32-byte identifier inside a string of ``min_bytes`` names its bucket, so equal strings
-  share a bucket wherever they stand. Neighbouring strings mostly share that identifier: they form one
-  run, and one row per run (about one per 85 bytes of text) is shuffled instead of one per position.
+* The place of the smallest 32-byte identifier inside a string of ``min_bytes`` anchors it, so equal
+  strings have their anchor at the same offset wherever they stand. Neighbouring strings with one anchor
+  and nearly the same offset form a run, and one row per run is shuffled instead of one per position.
+* The text that all strings of a run could share names the run's bucket. It is refined from the 32-byte
+  identifiers at later offsets, so a common phrase alone brings no runs together.
 * Buckets with a single run are finished: nothing in them repeats. Runs whose text is equal repeat in
   full. Only where a bucket holds different runs are the full-length identifiers of their positions
   compared, once for each distinct run.
@@ -29,6 +31,8 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from sitelens.llm.common import BYTE_CODES, documents, staged, utf8_views
 
 GRAM = 32
+#: Runs per anchor. More of them mean longer shared texts, so fewer strings to list, but more rows.
+PARTS = 2
 RESULTS = ("kept", "n_bytes", "n_removed", "n_spans")
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -59,11 +63,24 @@ def string_ids(grams: np.ndarray, length: int) -> np.ndarray:
 
 
 def _least(ids: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of each ``width`` neighbours."""
+    """Offset of the first minimum among each ``width`` neighbours."""
+    offset = np.zeros(len(ids), np.min_scalar_type(width))
     known = 1
     while known < width:
         step = min(known, width - known)
-        ids, known = np.minimum(ids[: len(ids) - step], ids[step:]), known + step
+        n = max(0, len(ids) - step)
+        later = ids[step:] < ids[:n]
+        offset = np.where(later, offset[step:] + offset.dtype.type(step), offset[:n])
+        ids, known = np.minimum(ids[:n], ids[step:]), known + step
+    return offset
+
+
+def _shared_ids(grams: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Identifiers of the strings of ``length`` bytes that start at the positions ``at``."""
+    ids = grams[at]
+    for offset in [*range(GRAM, length - GRAM, GRAM), length - GRAM]:
+        ids = ids * _LEFT + grams[at + offset] * _RIGHT
+        ids ^= ids >> np.uint64(31)
     return ids
 
 
@@ -73,20 +90,24 @@ def _runs(data: np.ndarray, bounds: np.ndarray, min_bytes: int):
         return None
     grams = gram_ids(data)
     whole = string_ids(grams, min_bytes)
-    bucket = _least(grams, min_bytes - GRAM + 1)
+    span = min_bytes - GRAM + 1
+    part = -(-span // PARTS)
+    offset = _least(grams, span)
+    block = offset // offset.dtype.type(part)
     n = len(whole)
     sizes = np.diff(bounds)
     inside = np.ones(n, bool)  # strings that end in the text they start in
     for end in bounds[1:-1][sizes[:-1] > 0]:
         inside[max(0, end - min_bytes + 1) : end] = False
     fresh = np.ones(n, bool)
-    fresh[1:] = (bucket[1:] != bucket[:-1]) | (grams[: n - 1] == bucket[:-1]) | ~inside[:-1]
+    fresh[1:] = (offset[1:] != offset[:-1] - offset.dtype.type(1)) | (block[1:] != block[:-1]) | ~inside[:-1]
     starts = np.flatnonzero(fresh & inside)
     if not len(starts):
         return None
     stops = np.flatnonzero(np.append(fresh[1:] | ~inside[1:], True) & inside) + 1
     row = np.searchsorted(bounds, starts, "right") - 1
-    return bucket[starts], np.add.reduceat(np.where(inside, whole, np.uint64(0)), starts), row, starts - bounds[row], stops - starts
+    bucket = _shared_ids(grams, starts + offset[starts] - block[starts].astype(np.int64) * part, min_bytes - part + 1)
+    return bucket, np.add.reduceat(np.where(inside, whole, np.uint64(0)), starts), row, starts - bounds[row], stops - starts
 
 
 def _find_runs(min_bytes: int):
