@@ -12,7 +12,7 @@ from sitelens.operators.profile import shape_report, value_counts
 from sitelens.operators.similarity import similar_pairs
 from sitelens.session import run_folder
 from sitelens.sources.sheets import read_utf16_sheet, write_utf16_sheet
-from sitelens.sources.standing import latest_version, read_snapshot, write_snapshot
+from sitelens.sources.standing import latest_snapshot, read_snapshot, write_snapshot
 from sitelens.sources.tables import read_table
 
 CATEGORY_COLS = ["region", "risk_category", "stakeholder", "risk_type"]
@@ -128,33 +128,27 @@ def merge_latest_versions(spark: SparkSession, updates: DataFrame, root: str) ->
     """Merge a register export into the standing current table at ``root``; returns the new state.
 
     The state is two tables per snapshot: ``current`` (newest row per code) and ``seen`` (distinct
-    (code, version) pairs, from which n_versions is counted). Version decides, not load time, and
-    merging rows already merged changes nothing.
+    (code, version) pairs, from which n_versions is counted). Both are published together. Version
+    decides, not load time, and merging rows already merged changes nothing.
     """
-    v = latest_version(spark, f"{root}/current")
-    new_current = latest_rows(updates)
-    new_seen = updates.select("risk_code", "version").distinct()
-    if v is not None:
-        old = read_snapshot(spark, f"{root}/current", v).select(*CURRENT_COLS)
-        new_current = latest_rows(old.unionByName(new_current.select(*CURRENT_COLS)))
-        new_seen = read_snapshot(spark, f"{root}/seen", v).select("risk_code", "version").unionByName(new_seen).distinct()
-    nv = 0 if v is None else v + 1
-    write_snapshot(new_current.select(*CURRENT_COLS), f"{root}/current", nv)
-    write_snapshot(new_seen, f"{root}/seen", nv)
+    current = latest_rows(updates).select(*CURRENT_COLS)
+    seen = updates.select("risk_code", "version").distinct()
+    if latest_snapshot(spark, root) is not None:
+        current = latest_rows(read_snapshot(spark, root, "current").unionByName(current)).select(*CURRENT_COLS)
+        seen = read_snapshot(spark, root, "seen").unionByName(seen).distinct()
+    write_snapshot(spark, {"current": current, "seen": seen}, root)
     return current_risk_versions(spark, root)
 
 
 def current_risk_versions(spark: SparkSession, root: str) -> DataFrame:
     """The standing table's latest snapshot with n_versions."""
-    v = latest_version(spark, f"{root}/current")
-    cur = read_snapshot(spark, f"{root}/current", v)
-    n = read_snapshot(spark, f"{root}/seen", v).groupBy("risk_code").agg(F.count(F.lit(1)).cast("int").alias("n_versions"))
-    return cur.join(n, "risk_code").select(*CURRENT_COLS, "n_versions")
+    seen = read_snapshot(spark, root, "seen").groupBy("risk_code").agg(F.count(F.lit(1)).cast("int").alias("n_versions"))
+    return read_snapshot(spark, root, "current").join(seen, "risk_code").select(*CURRENT_COLS, "n_versions")
 
 
-def latest_risk_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the whole register into a fresh standing table and return its current state."""
-    return merge_latest_versions(spark, _register(spark, tables_dir), run_folder(spark, "risk_current"))
+def latest_risk_versions(spark: SparkSession, tables_dir: str, standing: str | None = None) -> DataFrame:
+    """Merge the register into the standing table at ``standing`` (a fresh one if not given); its current state."""
+    return merge_latest_versions(spark, _register(spark, tables_dir), standing or run_folder(spark, "risk_current"))
 
 
 SHEET_COLS = ["entry_id", "region", "risk_category", "risk_description"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.values import NUMBER_TEXT
 from sitelens.session import cut_lineage
-from sitelens.sources.standing import latest_version, write_snapshot
+from sitelens.sources.standing import read_snapshot, write_snapshot
 
 
 def scan_collection(spark, source: str, equals: str | None = None, fmt: str = "json", options: dict | None = None,
@@ -106,8 +106,8 @@ def field_type_profile(docs: DataFrame, fields=("approved", "cost_estimate")) ->
     )
 
 
-# Formats that store folders of files: a backup in one of these is a new numbered snapshot folder
-# (older ones are kept); any other format is a connector that replaces the target collection.
+# Formats that store folders of files: a backup in one of these is a new snapshot, read with
+# ``read_backup``; any other format is a connector that replaces the target collection.
 FILE_FORMATS = ("parquet", "json", "orc", "csv", "avro", "text", "delta")
 
 
@@ -116,15 +116,19 @@ def replace_backup(snapshot: DataFrame, target: str, fmt: str = "parquet", optio
 
     The snapshot is materialised first (a reliable checkpoint) and an empty one is refused, so a
     failed read never wipes the backup. ``fmt='mongodb'`` (or any connector format) overwrites the
-    target collection through the connector; file formats write a new numbered snapshot under
-    ``target`` and leave the older ones in place.
+    target collection through the connector; file formats write a new snapshot under ``target``,
+    which takes the place of the one before for every later ``read_backup``.
     """
     snap = cut_lineage(snapshot)
     if snap.isEmpty():
         raise ValueError("refusing to replace the backup with an empty snapshot")
     if fmt in FILE_FORMATS:
-        v = latest_version(snap.sparkSession, target, fmt)
-        write_snapshot(snap, target, 0 if v is None else v + 1, fmt)
+        write_snapshot(snap.sparkSession, {"documents": snap}, target, fmt)
     else:
         snap.write.format(fmt).options(**(options or {})).mode("overwrite").save(target)
     return snap
+
+
+def read_backup(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
+    """The documents of the newest backup that ``replace_backup`` wrote to ``target``."""
+    return read_snapshot(spark, target, "documents", fmt)

@@ -120,15 +120,29 @@ def test_standing_table_merge_is_incremental_and_idempotent(spark, scratch):
 def test_backup_refuses_empty_snapshot(spark, scratch):
     import pytest
 
-    from sitelens.sources.collection import replace_backup
+    from sitelens.sources.collection import read_backup, replace_backup
 
     empty = spark.createDataFrame([], "doc_key string, title string")
     with pytest.raises(ValueError):
         replace_backup(empty, f"{scratch}/backup")
     full = spark.createDataFrame([("k1", "t")], "doc_key string, title string")
     replace_backup(full, f"{scratch}/backup")
-    replace_backup(full, f"{scratch}/backup")
-    assert sorted(spark.read.parquet(f"{scratch}/backup").select("v").distinct().toPandas().v) == [0, 1]
+    replace_backup(spark.createDataFrame([("k2", "u")], full.schema), f"{scratch}/backup")
+    assert [tuple(r) for r in read_backup(spark, f"{scratch}/backup").collect()] == [("k2", "u")]
+
+
+def test_a_write_that_stops_leaves_the_state_before_it(spark, scratch):
+    import pytest
+
+    from sitelens.sources.standing import read_snapshot, write_snapshot
+
+    one, two = (spark.createDataFrame([(i,)], "i int") for i in (1, 2))
+    write_snapshot(spark, {"a": one, "b": one}, scratch)
+    with pytest.raises(Exception, match="stopped"):
+        write_snapshot(spark, {"a": two, "b": two.select(F.raise_error(F.lit("stopped")).cast("int").alias("i"))}, scratch)
+    assert [read_snapshot(spark, scratch, t).first().i for t in "ab"] == [1, 1]
+    write_snapshot(spark, {"a": two, "b": two}, scratch)
+    assert [read_snapshot(spark, scratch, t).first().i for t in "ab"] == [2, 2]
 
 
 def test_select_rename_and_drop_missing(spark):
