@@ -12,7 +12,7 @@ from sitelens.ml.metrics import classification_report
 from sitelens.operators.clean import holdout_flag
 from sitelens.operators.topk import top_k_per_group
 from sitelens.session import run_folder
-from sitelens.sources.tables import read_table
+from sitelens.sources.tables import read_table, write_outputs
 
 # Characters the title cleaner replaces with a space (digits too), as a Java regex class.
 TITLE_SYMBOLS = r"""[-=+%^,#&_/?:.@*"※~ㆍ0-9!』‘|()\[\]`'…》”“’·]"""
@@ -126,8 +126,12 @@ def classify_documents(spark: SparkSession, titles: DataFrame, model: str = "RF"
 
 
 def document_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out predictions of the default (random forest) document-type classifier."""
-    preds, report, _ = classify_documents(spark, _titles(spark, tables_dir))
+    """Held-out predictions of the default (random forest) document-type classifier.
+
+    The precision and recall of each type are kept in ``report`` beside the saved model's own files.
+    """
+    preds, report, path = classify_documents(spark, _titles(spark, tables_dir))
+    write_outputs({"report": report}, path)
     return preds
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.plans.risk_models import fit_serving_model
-from sitelens.sources.tables import read_table
+from sitelens.session import run_folder
+from sitelens.sources.tables import read_table, write_outputs
 from sitelens.streaming.requests import (
     good_requests,
     latency_quantiles,
@@ -17,7 +18,7 @@ from sitelens.streaming.requests import (
 )
 
 # Exact-neighbour regression on the category one-hot and the text vector: a request repeating a known
-# (category, text) gets the mean rating of those entries, others a deep regression tree's estimate.
+# (category, text) gets the mean rating of those entries, others a linear model's estimate.
 REQUEST_MODEL_METHOD = "NEIGHBOUR"
 REQUEST_TEXT_ENCODER = {"kind": "hashing", "dim": 256}
 
@@ -36,10 +37,14 @@ def answer_requests(model_path: str, requests: DataFrame) -> tuple[DataFrame, Da
     return score_requests(PipelineModel.load(model_path), good_requests(parsed)), rejected_requests(parsed)
 
 
-def score_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answers to every well-formed request in the log; retries are answered again."""
+def score_request_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answers to every well-formed request in the log; retries are answered again.
+
+    Malformed requests are written with their reason to ``rejects`` under ``out_dir``, a new run folder if not given.
+    """
     path = train_request_model(spark, tables_dir)
-    scores, _ = answer_requests(path, read_table(spark, tables_dir, "score_requests"))
+    scores, rejects = answer_requests(path, read_table(spark, tables_dir, "score_requests"))
+    write_outputs({"rejects": rejects}, out_dir or run_folder(spark, "scored_requests"))
     return scores
 
 

@@ -32,8 +32,8 @@ from sitelens.operators.graph import (
 from sitelens.operators.profile import null_profile
 from sitelens.operators.rank import global_rank
 from sitelens.operators.topk import top_k_per_group
-from sitelens.session import cut_lineage
-from sitelens.sources.tables import read_table
+from sitelens.session import cut_lineage, run_folder
+from sitelens.sources.tables import read_table, write_outputs
 
 TEXT_COL = "risk_description"
 
@@ -95,17 +95,15 @@ def _register(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "risk_register")
 
 
-def risk_word_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pruned co-occurrence edges of all risk descriptions (n_gram 2, min_degree 10)."""
-    return word_graph(_register(spark, tables_dir)).edges
+def risk_word_graph(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pruned co-occurrence edges of all risk descriptions (n_gram 2, min_degree 10).
 
-
-def word_graph_outputs(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write the pruned edges, the surviving node table and the input null profile under ``out_dir``."""
+    The surviving nodes and the null profile of the input are written under ``out_dir``, a new run folder
+    if not given.
+    """
     g = word_graph(_register(spark, tables_dir))
-    g.edges.write.parquet(f"{out_dir}/edges")
-    g.nodes.write.parquet(f"{out_dir}/nodes")
-    g.null_profile.write.parquet(f"{out_dir}/null_profile")
+    write_outputs({"nodes": g.nodes, "null_profile": g.null_profile}, out_dir or run_folder(spark, "word_graph"))
+    return g.edges
 
 
 def word_graph_view(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from sitelens.functions.dates import float_days, parse_outline_date, work_days
 from sitelens.operators.outline import classify_outline_rows
 from sitelens.operators.tree import ancestor_paths, cycles, first_parent_links, subtree_rollup
-from sitelens.session import cut_lineage
-from sitelens.sources.tables import read_table
+from sitelens.session import cut_lineage, run_folder
+from sitelens.sources.tables import read_table, write_outputs
 from sitelens.sources.xer import (
     calendar_table,
     project_name,
@@ -260,8 +260,11 @@ def project_schedule_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 OUTLINE_DATES = ["start", "finish", "early_start", "early_finish", "late_start", "late_finish"]
 
 
-def outline_date_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outline task rows whose dates are missing, unparsable or out of order."""
+def outline_date_quality(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Outline task rows whose dates are missing, unparsable or out of order.
+
+    The whole rows are written to ``quarantine`` under ``out_dir``, a new run folder if not given.
+    """
     t = read_table(spark, tables_dir, "outline_tasks")
     parsed = {c: parse_outline_date(F.col(c)) for c in OUTLINE_DATES}
     n_missing = sum((F.col(c).isNull().cast("int") for c in OUTLINE_DATES), F.lit(0))
@@ -269,17 +272,11 @@ def outline_date_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     reversed_ = F.coalesce(parsed["finish"] < parsed["start"], F.lit(False)) | F.coalesce(
         parsed["early_finish"] < parsed["early_start"], F.lit(False)
     )
-    out = t.select(
-        "row_id", "project", n_missing.cast("int").alias("n_missing"), n_bad.cast("int").alias("n_bad"),
-        reversed_.alias("finish_before_start"),
-    )
-    return out.where((F.col("n_missing") > 0) | (F.col("n_bad") > 0) | F.col("finish_before_start"))
-
-
-def quarantine_outline_rows(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write the outline rows with date problems, whole, with their problem counts, to ``out_dir``."""
-    t = read_table(spark, tables_dir, "outline_tasks")
-    t.join(outline_date_quality(spark, tables_dir), ["row_id", "project"]).write.parquet(out_dir)
+    problems = {"n_missing": n_missing.cast("int"), "n_bad": n_bad.cast("int"), "finish_before_start": reversed_}
+    out = t.withColumns(problems).where((F.col("n_missing") > 0) | (F.col("n_bad") > 0) | F.col("finish_before_start"))
+    folder = out_dir or run_folder(spark, "outline_dates")
+    write_outputs({"quarantine": out}, folder)
+    return spark.read.parquet(f"{folder}/quarantine").select("row_id", "project", *problems)
 
 
 # Equivalent SQL (DuckDB) for the schedule jobs that need no text decoding.
