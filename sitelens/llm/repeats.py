@@ -34,6 +34,8 @@ GRAM = 32
 #: Runs per anchor. More of them mean longer shared texts, so fewer strings to list, but more rows.
 PARTS = 2
 RESULTS = ("kept", "n_bytes", "n_removed", "n_spans")
+#: Bits of a bucket's name that are kept, which makes its rows smaller. Buckets that fall together cost a comparison, no more.
+_BUCKET = np.uint64(0xFFFFFFFFFFFF0000)
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -107,7 +109,7 @@ def _runs(data: np.ndarray, bounds: np.ndarray, min_bytes: int):
     stops = np.flatnonzero(np.append(fresh[1:] | ~inside[1:], True) & inside) + 1
     row = np.searchsorted(bounds, starts, "right") - 1
     bucket = _shared_ids(grams, starts + offset[starts] - block[starts].astype(np.int64) * part, min_bytes - part + 1)
-    return bucket, np.add.reduceat(np.where(inside, whole, np.uint64(0)), starts), row, starts - bounds[row], stops - starts
+    return bucket & _BUCKET, np.add.reduceat(np.where(inside, whole, np.uint64(0)), starts), row, starts - bounds[row], stops - starts
 
 
 def _find_runs(min_bytes: int):
@@ -193,7 +195,13 @@ def repeated_strings(texts: DataFrame, min_bytes: int) -> DataFrame:
         texts.mapInArrow(_find_runs(min_bytes), f"bucket long, content long, text_id {kind}, start int, length int"), "repeat-runs"
     )
     buckets = runs.groupBy("bucket").agg(F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("alike"))
-    shared = staged(runs.join(buckets.where("n > 1"), "bucket").drop("bucket", "n"), "repeat-buckets")
+    # One number for start and length (below 2^16) takes less room in the shuffle than two.
+    packed = runs.select("bucket", "content", "text_id", (F.shiftleft(F.col("start").cast("long"), 16) + F.col("length")).alias("place"))
+    shared = staged(
+        packed.join(buckets.where("n > 1"), "bucket").select(
+            "content", "text_id", F.shiftright("place", 16).cast("int").alias("start"), (F.col("place") % 65536).cast("int").alias("length"), "alike"
+        ), "repeat-buckets",
+    )
     alike, mixed = shared.where("alike"), shared.where("not alike")
     contents = mixed.groupBy("content").agg(
         F.min(F.struct("text_id", "start", "length")).alias("run"), (F.count("*") > 1).alias("settled")
@@ -216,7 +224,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     text count. All copies go, and strings are judged on the input. text gives way to kept (binary: a cut
     may fall inside a character), n_bytes, n_removed and n_spans; other columns stay, but for any with these
     names. A null text reads as empty; texts shorter than ``min_bytes`` stay whole, and so do those whose
-    doc_id is null. Repeated rows of a doc_id repeat each other.
+    doc_id is null. Repeated rows of a doc_id repeat each other. ``min_bytes`` is from 32 to 131,000.
     """
     texts = docs.select(F.col("doc_id").alias("text_id"), "text")
     found = repeated_strings(texts, min_bytes).groupBy(F.col("text_id").alias("doc_id")).agg(F.collect_list(F.struct("start", "length")).alias("found in text"))
