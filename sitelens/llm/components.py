@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +37,16 @@ def connected(links: DataFrame) -> DataFrame:
     ends = current.groupBy(F.col("high").alias("doc_id")).agg(F.min("low").alias("component_id"))
     roots = current.select(F.col("low").alias("doc_id"), F.col("low").alias("component_id")).distinct()
     return ends.unionByName(roots)
+
+
+def smallest_reachable(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``n`` positions the smallest one that the links (i, j) lead to: components within a task."""
+    group = np.arange(n)
+    while True:
+        before = group.copy()
+        least = np.minimum(group[i], group[j])
+        np.minimum.at(group, i, least)
+        np.minimum.at(group, j, least)
+        group = group[group]
+        if np.array_equal(before, group):
+            return group

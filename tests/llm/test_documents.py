@@ -55,8 +55,11 @@ def test_repeated_strings_are_cut_exactly(spark):
 
 
 @pytest.mark.parametrize("size", [2, 5])
-def test_near_duplicate_groups_equal_all_pairs(spark, size):
-    texts = sample_texts()
+def test_near_duplicate_groups_equal_all_pairs(spark, size, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 4)  # several blocks even here
+    # Texts that slide over one long text: each is linked with the next, and most not with their leader.
+    sliding = [" ".join(f"w{k}" for k in range(4 * i, 4 * i + 70)) for i in range(30)]
+    texts = sample_texts() + sliding
     sets = {}
     for i, text in enumerate(texts):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
