@@ -196,11 +196,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     central = members.groupBy("doc_id").agg(F.sum("n").alias("central"))
     leaders = members.join(central, "doc_id").groupBy("band").agg(F.max_by("doc_id", F.struct("central", "doc_id")).alias("leader"))
     stars = staged(members.join(leaders, "band").where("doc_id != leader").select("leader", "doc_id").distinct(), "near-duplicate-stars")
+    # The texts to compare are set apart once, so later joins do not move all others.
+    compared = stars.select(F.explode(F.array("leader", "doc_id")).alias("doc_id")).distinct()
+    texts = staged(docs.join(compared, "doc_id", "left_semi"), "near-duplicate-texts")
     side = lambda x, n: sketched.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n{n}"), F.col("registers").alias(f"r{n}"))
     sized = stars.join(side("leader", "a"), "leader").join(side("doc_id", "b"), "doc_id").where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)")
     likely = staged(sized.mapInArrow(_likely(percent / 100), f"leader {kind}, doc_id {kind}"), "near-duplicate-pairs")
-    links = staged(_differences(likely, docs, shingle_words, percent).where("linked").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")), "near-duplicate-links")
-    links = links.unionByName(_links_among_members(stars, links, docs, shingle_words, percent))
+    links = staged(_differences(likely, texts, shingle_words, percent).where("linked").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")), "near-duplicate-links")
+    links = links.unionByName(_links_among_members(stars, links, texts, shingle_words, percent))
     groups = distinct.join(connected(links).withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     component = F.coalesce("component_id", "first_id", "doc_id")
     return described.join(groups, same, "left").select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
