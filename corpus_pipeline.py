@@ -3,10 +3,15 @@
 Each stage takes (spark, documents, tables folder) and returns a DataFrame; ``run`` writes it to the
 cluster's shared folder as Parquet and hands it to the next stage. All stages but the last return the
 columns of the documents.
+
+A doc_id stands for one document: of its rows, the one with the longest text is kept. A row without a doc_id
+is a document of its own and leaves without one.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +29,39 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
+def _one_row_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row per document, a doc_id in every row, and whether it was made up here in ``unnamed``.
+
+    Made-up ids come from the row's content and start at 2^62, so that documents with an id of their own come first.
+    """
+    unnamed = F.col("doc_id").isNull()
+    if docs.groupBy("doc_id").agg(F.count("*").alias("n")).where(unnamed | (F.col("n") > 1)).isEmpty():
+        return docs.withColumn("unnamed", F.lit(False))
+    made_up = F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 62)) + F.lit(1 << 62)
+    named = docs.withColumns({"unnamed": unnamed, "doc_id": F.coalesce("doc_id", made_up.cast(docs.schema["doc_id"].dataType))})
+    longest = F.max(F.struct(F.length("text").alias("length"), F.struct(*[c for c in named.columns if c != "doc_id"]).alias("row")))
+    return staged(named.groupBy("doc_id").agg(longest.alias("kept")).select("doc_id", "kept.row.*").select(*named.columns), "corpus-rows")
+
+
+def by_document(stage):
+    """``stage`` on one row per document, each with a doc_id to join by."""
+
+    @functools.wraps(stage)
+    def apply(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        found = stage(spark, _one_row_each(docs), tables_dir)
+        return found.withColumn("doc_id", F.when(~F.col("unnamed"), F.col("doc_id"))).select(*docs.columns)
+
+    return apply
+
+
+@by_document
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group that shares four fifths of its five-word shingles."""
     kept = near_duplicate_groups(docs, shingle_words=5, percent=80).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 
+@by_document
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts passages of 200 bytes or more that occur more than once; a character cut in two goes as well."""
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
@@ -37,6 +69,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+@by_document
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats and leaves out documents so that sources reach their weights; a document has a row for each repetition."""
     sized = sized_documents(docs)

@@ -1,0 +1,35 @@
+"""The corpus pipeline on small tables made up for the tests."""
+
+from __future__ import annotations
+
+import numpy as np
+
+import corpus_pipeline
+
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def prose(seed: int, words: int = 80) -> str:
+    return " ".join(np.random.default_rng(seed).choice(["stone", "river", "lamp", "green", "seven", "walks", "under", "paper", "cold", "bridge"], words))
+
+
+def table(spark, rows):
+    return spark.createDataFrame([(i, t, lang, "s", len(t) if t else None) for i, t, lang in rows], COLUMNS).repartition(3)
+
+
+def test_repeated_rows_and_rows_without_an_id_keep_their_texts(spark, scratch):
+    texts = [prose(i) for i in range(12)]
+    rows = [(i, t, "en") for i, t in enumerate(texts[:9])] + [(None, t, "en") for t in texts[9:]]
+    rows += [(0, texts[0], "en")] * 3 + [(1, texts[1][:250], "en"), (None, texts[10], "en"), (None, texts[2], "en")]
+    docs = table(spark, rows)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
+        docs = corpus_pipeline.staged(stage(spark, docs, ""), "test")
+        assert sorted((r.text, r.doc_id) for r in docs.collect()) == sorted((t, i if i < 9 else None) for i, t in enumerate(texts))
+    table(spark, rows).write.parquet(f"{scratch}/documents.parquet")
+    found = corpus_pipeline.run(spark, scratch).collect()
+    assert sorted(r.decoded.replace("</w>", "") for r in found) == sorted(texts)
+
+
+def test_mixing_repeated_rows_does_not_multiply_them(spark):
+    docs = table(spark, [(i % 5, prose(i % 5), "en") for i in range(40)] + [(None, prose(9), "en")])
+    assert sorted(str(r.doc_id) for r in corpus_pipeline.mix(spark, docs, "").collect()) == ["0", "1", "2", "3", "4", "None"]
