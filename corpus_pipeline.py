@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.llm.common import documents, learns_from, staged
-from sitelens.llm.language import UNKNOWN, fit_language_model, predict_languages
+from sitelens.llm.language import UNKNOWN, fit_language_model, has_letters, least_score, predict_languages
 from sitelens.llm.mixing import cycled_weights, mix_sources, sized_documents
 from sitelens.llm.near_duplicates import near_duplicate_groups
 from sitelens.llm.repeats import remove_repeats
@@ -24,9 +24,16 @@ from sitelens.llm.tokens import default_tokenizer, encode_texts
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents in no language: those whose text is null or has no letter."""
-    model = fit_language_model(docs.where(learns_from(F.col("doc_id"))))
-    return predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Drops documents in no language: those whose text is null, has no letter or is like none of the languages known.
+
+    Without labelled documents no language is known, and all texts with a letter stay.
+    """
+    labelled, tenth = docs.where(learns_from(F.col("doc_id"))), F.pmod(F.xxhash64("doc_id", F.lit("score")), F.lit(10)) == 0
+    model = fit_language_model(labelled.where(~tenth))
+    if model is None:
+        return docs.where(has_letters("text"))
+    found = predict_languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score(labelled.where(tenth), model)))
+    return found.select(*docs.columns)
 
 
 def _one_row_each(docs: DataFrame) -> DataFrame:

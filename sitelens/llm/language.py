@@ -186,6 +186,11 @@ def fit_language_model(labelled: DataFrame, sample: int = 6000) -> LanguageModel
     return train(windows, np.array([languages.index(r.lang) for r in rows]), languages)
 
 
+def has_letters(text: str) -> F.Column:
+    """Whether the text in this column has a letter; false if it is null."""
+    return F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``docs`` with lang_pred and score, the probability of that language, in place of any such columns.
 
@@ -205,11 +210,23 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
         found = unknown
     else:
         network = F.pandas_udf(predict, "lang string, score double")
-        found = F.when(F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False)), network("text")).otherwise(unknown)
+        found = F.when(has_letters("text"), network("text")).otherwise(unknown)
     kept = docs.columns
     return docs.withColumn("found in text", found).select(*[F.col(f"`{c}`") for c in kept], F.col("found in text.lang").alias("lang_pred"), F.col("found in text.score").alias("score"))
 
 
+def least_score(known: DataFrame, model: LanguageModel) -> float:
+    """Score below which a text is in none of the languages of ``model``.
+
+    It lies halfway between pure chance and what all but two in a thousand of the documents ``known`` reach.
+    These have a language, and the model must not have been trained on them. Fewer than 500 do not show how
+    low a sound text can score; the result is then 0.
+    """
+    scores = predict_languages(known.where("lang is not null").where(has_letters("text")), model)
+    n, low = scores.agg(F.count("*"), F.percentile_approx("score", 0.002)).first()
+    return (low + 1 / len(model.languages)) / 2 if n >= 500 else 0.0
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a third of the documents is held out from training."""
     docs = documents(spark, tables_dir).select("doc_id", "text", "lang")

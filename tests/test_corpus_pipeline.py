@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -33,3 +34,19 @@ def test_repeated_rows_and_rows_without_an_id_keep_their_texts(spark, scratch):
 def test_mixing_repeated_rows_does_not_multiply_them(spark):
     docs = table(spark, [(i % 5, prose(i % 5), "en") for i in range(40)] + [(None, prose(9), "en")])
     assert sorted(str(r.doc_id) for r in corpus_pipeline.mix(spark, docs, "").collect()) == ["0", "1", "2", "3", "4", "None"]
+
+
+def test_texts_stay_if_no_language_is_known(spark):
+    docs = table(spark, [(1, "Eine kurze Notiz.", None), (2, "short note", None), (3, "12 - 3", None), (4, None, None)])
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1, 2}
+
+
+def test_the_prediction_rejects_texts_in_no_language(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text", "lang", "source", "n_chars")
+    # Made up for the test: random letters.
+    rng = np.random.default_rng(1)
+    noise = table(spark, [(-1 - i, "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz   "), 600)), None) for i in range(50)])
+    kept = corpus_pipeline.identify_language(spark, docs.unionByName(noise), "")
+    held_out = ~corpus_pipeline.learns_from(F.col("doc_id")) & (F.col("doc_id") >= 0)
+    assert kept.where("doc_id < 0").count() <= 35
+    assert kept.where(held_out).count() >= 0.999 * docs.where(held_out).where("text rlike '[a-z]'").count()
