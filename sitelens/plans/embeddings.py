@@ -1,20 +1,22 @@
 """Embedding jobs: store text vectors for reuse, and search sentences by embedding similarity.
 
 The encoder is pluggable (``sitelens.ml.encoders``): a pretrained sentence encoder exported to ONNX,
-or the offline hashed-word encoder by default. Dense search is exact: the phrase matrix (size
-checked) is broadcast, each Arrow batch of sentences is scored against all phrases with one matrix
-product, and a partial min/max aggregate keeps the best sentence per phrase.
+or the offline hashed-word encoder by default. Dense search is exact: batches of sentences meet blocks
+of phrases, each pair of them is scored in one task by matrix products, and only the best sentence per
+phrase and batch leaves it. Neither table has to fit in one process.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from sitelens.ml.encoders import text_vector_stages
 from sitelens.operators.search import search_sentences
@@ -23,7 +25,8 @@ from sitelens.sources.tables import read_table
 
 RISK_TEXT_COLS = ["risk_description", "risk_driver", "risk_impact"]
 SEARCH_DIM = 768
-MAX_QUERIES = 10_000
+#: Sentences and phrases that meet in one task.
+BATCH, BLOCK = 4096, 2048
 
 
 def embed_column(df: DataFrame, text_col: str, out_col: str, encoder: dict | None) -> DataFrame:
@@ -44,6 +47,42 @@ def embed_risk_texts(spark: SparkSession, tables_dir: str, encoder: dict | None
     return spark.read.parquet(path)
 
 
+def _vectors(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _best_in_batch(cosine: bool):
+    def best(sentences: pa.Table, queries: pa.Table) -> pa.Table:
+        """The best sentence of a batch for each query of a block; none if no sentence qualifies."""
+        at, scores = np.zeros(0, np.int64), np.zeros((2, 0))
+        found = np.zeros(0, np.int64)
+        if len(sentences) and len(queries):
+            # In the order that decides ties, so the first of equal scores is the one to keep.
+            order = pa.compute.sort_indices(sentences.select(["entry_id", "sent_pos"]), [("entry_id", "ascending"), ("sent_pos", "ascending")], null_placement="at_start")
+            sentences = sentences.take(order)
+            m, q = _vectors(sentences["vec"]), _vectors(queries["vec"])
+            sizes = np.linalg.norm(m, axis=1)
+            at, scores = np.zeros(len(q), np.int64), np.full((2, len(q)), np.inf)
+            for a in range(0, len(q), 256):
+                score = q[a : a + 256] @ m.T
+                if cosine:
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        score = 1.0 - score / np.outer(np.linalg.norm(q[a : a + 256], axis=1), sizes)
+                    rank = np.where(np.isfinite(score), np.round(score, 12), np.inf)
+                else:
+                    rank = np.where(score > 0, -np.round(score, 12), np.inf)
+                rows, top = np.arange(len(score)), rank.argmin(axis=1)
+                at[a : a + 256], scores[:, a : a + 256] = top, (rank[rows, top], score[rows, top])
+            found = np.flatnonzero(scores[0] < np.inf)
+        chosen = sentences.take(pa.array(at[found]))
+        return pa.table({
+            "query_id": queries["query_id"].take(pa.array(found)), "rank": scores[0, found],
+            "entry_id": chosen["entry_id"], "sent_pos": chosen["sent_pos"], "score": scores[1, found],
+        })
+
+    return best
+
+
 def dense_best_match(sentences: DataFrame, queries: DataFrame, metric: str = "cosine") -> DataFrame:
     """(query_id, entry_id, sent_pos, score) of the best sentence per query by dense vectors.
 
@@ -51,41 +90,18 @@ def dense_best_match(sentences: DataFrame, queries: DataFrame, metric: str = "co
     Cosine keeps the smallest distance (zero vectors excluded); dot keeps the largest positive score.
     Ties go to the smallest (entry_id, sent_pos).
     """
-    n = queries.count()
-    if n > MAX_QUERIES:
-        raise ValueError(f"{n} queries exceed the broadcast limit of {MAX_QUERIES}")
-    rows = queries.select("query_id", "vec").collect()
-    ids = [r["query_id"] for r in rows]
-    if not ids:
-        return sentences.select(F.lit(None).cast("bigint").alias("query_id"), "entry_id", "sent_pos", F.lit(None).cast("double").alias("score")).limit(0)
-    qm = np.array([r["vec"] for r in rows], dtype=np.float64)
-    qb = sentences.sparkSession.sparkContext.broadcast(qm)
-    cosine = metric == "cosine"
-
-    @F.pandas_udf(ArrayType(DoubleType()))
-    def scores(v: pd.Series) -> pd.Series:
-        q = qb.value
-        m = np.stack(v.to_numpy()) if len(v) else np.zeros((0, q.shape[1]))
-        dots = m @ q.T
-        if not cosine:
-            return pd.Series(list(dots))
-        qn = np.linalg.norm(q, axis=1)
-        sn = np.linalg.norm(m, axis=1)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            d = 1.0 - dots / np.outer(sn, qn)
-        d[(sn == 0)[:, None] | (qn == 0)[None, :]] = np.nan
-        return pd.Series([list(r) for r in d])
-
-    idx = F.array(*[F.lit(i).cast("bigint") for i in ids])
-    scored = sentences.select("entry_id", "sent_pos", F.arrays_zip(idx.alias("query_id"), scores("vec").alias("score")).alias("z"))
-    flat = scored.select("entry_id", "sent_pos", F.explode("z").alias("z")).select("z.query_id", "entry_id", "sent_pos", "z.score")
-    if cosine:
-        flat = flat.where(F.col("score").isNotNull() & ~F.isnan("score"))
-        key = F.struct(F.round("score", 12), "entry_id", "sent_pos", "score")
-    else:
-        flat = flat.where(F.col("score") > 0)
-        key = F.struct((-F.round("score", 12)).alias("neg"), "entry_id", "sent_pos", "score")
-    return flat.groupBy("query_id").agg(F.min(key).alias("b")).select("query_id", "b.entry_id", "b.sent_pos", "b.score")
+    batches, blocks = (max(1, math.ceil(df.count() / size)) for df, size in ((sentences, BATCH), (queries, BLOCK)))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    dealt = lambda n, *keys: F.pmod(F.xxhash64(*keys), F.lit(n))
+    sentences = sentences.select(dealt(batches, "entry_id", "sent_pos").alias("batch"), every(blocks).alias("block"), "entry_id", "sent_pos", "vec")
+    queries = queries.select(every(batches).alias("batch"), dealt(blocks, "query_id").alias("block"), "query_id", "vec")
+    kind = {f.name: f.dataType.simpleString() for f in [*sentences.schema, *queries.schema]}
+    best = sentences.groupBy("batch", "block").cogroup(queries.groupBy("batch", "block")).applyInArrow(
+        _best_in_batch(metric == "cosine"),
+        f"query_id {kind['query_id']}, rank double, entry_id {kind['entry_id']}, sent_pos {kind['sent_pos']}, score double",
+    )
+    key = F.struct("rank", "entry_id", "sent_pos", "score")
+    return best.groupBy("query_id").agg(F.min(key).alias("b")).select("query_id", "b.entry_id", "b.sent_pos", "b.score")
 
 
 def sentence_search_encoder(spark: SparkSession, tables_dir: str, encoder: dict | None = None, metric: str = "cosine") -> DataFrame:

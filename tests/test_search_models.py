@@ -25,6 +25,18 @@ def test_dense_ties_and_positive_only_dot(spark):
     assert dense_best_match(sents.where(F.col("sent_pos") == 4), q, "dot").count() == 0
 
 
+def test_dense_search_takes_any_number_of_phrases(spark):
+    rng = np.random.default_rng(6)
+    sents, phrases = rng.integers(-3, 4, (5000, 3)).astype(float), rng.integers(-3, 4, (10_001, 3)).astype(float)
+    s = spark.createDataFrame([(i // 4, i % 4, v) for i, v in enumerate(sents.tolist())], "entry_id bigint, sent_pos int, vec array<double>")
+    q = spark.createDataFrame(list(enumerate(phrases.tolist())), "query_id bigint, vec array<double>")
+    dots, sizes = phrases @ sents.T, np.outer(np.linalg.norm(phrases, axis=1), np.linalg.norm(sents, axis=1))
+    distance = np.where(sizes > 0, 1 - dots / np.where(sizes > 0, sizes, 1), np.inf).round(12)
+    for metric, rank in (("cosine", distance), ("dot", np.where(dots > 0, -dots, np.inf))):
+        want = {i: (int(k) // 4, int(k) % 4) for i, k in enumerate(rank.argmin(axis=1)) if rank[i, k] < np.inf}
+        assert {r.query_id: (r.entry_id, r.sent_pos) for r in dense_best_match(s, q, metric).collect()} == want
+
+
 def test_word_count_search_rules(spark):
     long = " ".join(["crane"] * 77) + "."
     reg = spark.createDataFrame([(1, "Crane failure. Crane failure! " + long), (2, "Nothing here.")], "entry_id bigint, risk_description string")
