@@ -8,6 +8,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from sitelens.ml.encoders import mean_embeddings
 from sitelens.ml.estimators import PLSRegression, kernel_ridge_linear
 from sitelens.ml.mlp import MLPRegressor
 from sitelens.operators.search import SearchInputs, best_by_cosine, best_by_dot, search_sentences
@@ -37,6 +38,24 @@ def test_dense_search_takes_any_number_of_phrases(spark):
         assert {r.query_id: (r.entry_id, r.sent_pos) for r in dense_best_match(s, q, metric).collect()} == want
 
 
+def test_long_texts_are_embedded_whole():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    class Model:
+        """Stands in for a sentence encoder: a token's embedding is its id and 1."""
+
+        def get_inputs(self):
+            return []
+
+        def run(self, _, feeds):
+            return [np.stack([feeds["input_ids"], np.ones_like(feeds["input_ids"])], axis=2).astype(np.float32)]
+
+    tok = Tokenizer(models.WordLevel({str(i): i for i in range(700)}, unk_token="0"))
+    tok.pre_tokenizer = pre_tokenizers.Whitespace()
+    texts = [" ".join(map(str, range(n))) for n in (600, 3, 256, 257)] + [None]
+    assert np.allclose(mean_embeddings(Model(), tok, texts, 256, 2), [[299.5, 1], [1, 1], [127.5, 1], [128, 1], [0, 0]])
+
+
 def test_word_count_search_rules(spark):
     long = " ".join(["crane"] * 77) + "."
     reg = spark.createDataFrame([(1, "Crane failure. Crane failure! " + long), (2, "Nothing here.")], "entry_id bigint, risk_description string")
