@@ -71,8 +71,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 @by_document
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts passages of 200 bytes or more that occur more than once; a character cut in two goes as well."""
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = remove_repeats(docs, 200).withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string")))
+    cut = remove_repeats(docs, 200, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

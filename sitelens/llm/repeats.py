@@ -157,7 +157,7 @@ def _list_strings(min_bytes: int):
     return strings
 
 
-def _cut(min_bytes: int):
+def _cut(min_bytes: int, whole_characters: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, runs = batch.columns[-2:]
@@ -172,6 +172,12 @@ def _cut(min_bytes: int):
                     end = np.maximum.accumulate(start + found.values.field("length").to_numpy(zero_copy_only=False)[order] + min_bytes - 1)
                     new = np.append(True, start[1:] > end[:-1])
                     for a, b in zip(start[new].tolist(), end[np.append(new[1:], True)].tolist(), strict=True):
+                        if whole_characters:
+                            while data[a] & 0xC0 == 0x80:
+                                a -= 1
+                            while b < len(data) and data[b] & 0xC0 == 0x80:
+                                b += 1
+                            a = max(a, at)
                         pieces.append(data[at:a])
                         at, gone, n = b, gone + b - a, n + 1
                 pieces.append(data[at:])
@@ -217,12 +223,12 @@ def repeated_strings(texts: DataFrame, min_bytes: int) -> DataFrame:
     return alike.select("text_id", "start", "length").unionByName(whole.select("text_id", "start", "length")).unionByName(single)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 200, whole_characters: bool = False) -> DataFrame:
     """Each text without the bytes of any string of ``min_bytes`` bytes that also starts somewhere else.
 
     Strings never reach from one text of ``docs`` (doc_id, text, …) into the next; two that overlap in one
     text count. All copies go, and strings are judged on the input. text gives way to kept (binary: a cut
-    may fall inside a character), n_bytes, n_removed and n_spans; other columns stay, but for any with these
+    may fall inside a character, unless ``whole_characters`` removes those as well), n_bytes, n_removed and n_spans; other columns stay, but for any with these
     names. A null text reads as empty; texts shorter than ``min_bytes`` stay whole, and so do those whose
     doc_id is null. Repeated rows of a doc_id repeat each other. ``min_bytes`` is from 32 to 131,000.
     """
@@ -231,7 +237,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     others = [c for c in docs.columns if c not in ("text", *RESULTS)]
     schema = StructType([*docs.select(*[f"`{c}`" for c in others]).schema, *(StructField(n, BinaryType() if n == "kept" else LongType()) for n in RESULTS)])
     joined = docs.join(found, "doc_id", "left").select(*[f"`{c}`" for c in others], "text", "found in text")
-    return joined.mapInArrow(_cut(min_bytes), schema)
+    return joined.mapInArrow(_cut(min_bytes, whole_characters), schema)
 
 
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,3 +50,11 @@ def test_the_prediction_rejects_texts_in_no_language(spark, data_root):
     held_out = ~corpus_pipeline.learns_from(F.col("doc_id")) & (F.col("doc_id") >= 0)
     assert kept.where("doc_id < 0").count() <= 35
     assert kept.where(held_out).count() >= 0.999 * docs.where(held_out).where("text rlike '[a-z]'").count()
+
+
+def test_only_characters_cut_in_two_go_with_a_passage(spark):
+    # Made up for the test: the shared passage starts and ends inside a character, and \ufffd stands in the original.
+    passage = "\u0101" + prose(3) + "\u00e9"
+    texts = ["old \ufffd mark " + passage + " end", "\ufffd " + passage.replace("\u0101", "\u0141").replace("\u00e9", "\u00ea") + "!"]
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, table(spark, [(i, t, "en") for i, t in enumerate(texts)]), "").collect()}
+    assert found == {0: "old \ufffd mark  end", 1: "\ufffd !"}
