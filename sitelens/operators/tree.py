@@ -1,20 +1,18 @@
 """Parent-link trees (WBS) as edge DataFrames: cycles, ancestor paths and subtree roll-ups.
 
-All walks use pointer doubling: each round joins every node with the node its pointer names and
-doubles how far the pointer reaches, so a chain of length L needs about log2(L) rounds (each a
-shuffle join) instead of L. Every round is checkpointed to keep plans short. Trees are keyed by
-``group`` columns (one tree per file), and nodes of different groups never meet.
+Trees are keyed by ``group`` columns, and nodes of different groups never meet. A tree comes from one file, so one
+task can hold it: Spark deals the trees out, and each is walked where it lies, in one pass and one shuffle however
+deep it is. A node's ancestors are put together from those of its parent.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from sitelens.session import cut_lineage
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 
 def first_parent_links(nodes: DataFrame, group: Sequence[str], node: str, parent: str, order: str) -> DataFrame:
@@ -28,55 +26,45 @@ def first_parent_links(nodes: DataFrame, group: Sequence[str], node: str, parent
     )
 
 
-def _rounds(links: DataFrame, group: Sequence[str]) -> int:
-    """Doubling rounds that cover the longest possible chain (the largest tree's node count)."""
-    biggest = links.groupBy(*group).count().agg(F.max("count")).first()[0] or 1
-    return max(1, math.ceil(math.log2(biggest + 1)) + 1)
-
-
-def _with_node_parent(links: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Adds ``ptr``: the parent when it is itself a node of the group, else null."""
-    ids = links.select(*group, F.col("node").alias("parent"), F.lit(True).alias("parent_is_node"))
-    return links.join(ids, [*group, "parent"], "left").select(
-        *group, "node", "parent", F.when(F.col("parent_is_node"), F.col("parent")).alias("ptr")
-    )
-
-
-def cycle_flags(links: DataFrame, group: Sequence[str]) -> DataFrame:
-    """(group..., node, parent, ptr, reach): ``reach`` is non-null exactly when the node's chain
-    runs into a cycle; it is then a node on that cycle."""
-    state = cut_lineage(_with_node_parent(links, group).withColumn("reach", F.col("ptr")))
-    for _ in range(_rounds(links, group)):
-        if state.where(F.col("reach").isNotNull()).isEmpty():
-            break  # every chain has ended: no cycles anywhere
-        nxt = state.select(*group, F.col("node").alias("reach"), F.col("reach").alias("reach2"))
-        state = cut_lineage(
-            state.join(nxt, [*group, "reach"], "left").select(
-                *group, "node", "parent", "ptr", F.col("reach2").alias("reach")
-            )
-        )
-    return state
+def climb(parents: dict[str, str | None]) -> tuple[dict[str, list[str] | None], list[list[str]]]:
+    """The ancestors of every node, nearest first (None if they run into a cycle), and all cycles."""
+    ancestors: dict[str, list[str] | None] = {}
+    cycles = []
+    for node in parents:
+        trail, place = [], {}
+        while node in parents and node not in ancestors and node not in place:
+            place[node] = len(trail)
+            trail.append(node)
+            node = parents[node]
+        if node in place:
+            cycles.append(trail[place[node] :])
+        looped = node in place or (node in ancestors and ancestors[node] is None)
+        for below in reversed(trail):
+            up = parents[below]
+            ancestors[below] = None if looped else [] if up is None else [up, *ancestors.get(up, ())]
+    return ancestors, cycles
+
+
+def _walk(links: DataFrame, group: Sequence[str]) -> DataFrame:
+    """(group..., node, ancestors, cycle_ids): cycle_ids (sorted) stand at the first node of a cycle, and are null elsewhere."""
+    texts = ArrayType(StringType())
+    keys = list(links.select(*group).schema)
+    schema = StructType([*keys, StructField("node", StringType()), StructField("ancestors", texts), StructField("cycle_ids", texts)])
+
+    def walk(key: tuple, tree: pa.Table) -> pa.Table:
+        nodes = tree.column("node").to_pylist()
+        ancestors, found = climb(dict(zip(nodes, tree.column("parent").to_pylist())))
+        cycles = {min(c): sorted(c) for c in found}
+        columns = [pa.array([ancestors[n] for n in nodes], pa.list_(pa.string())), pa.array([cycles.get(n) for n in nodes], pa.list_(pa.string()))]
+        return pa.Table.from_arrays([*(tree.column(k.name) for k in keys), tree.column("node"), *columns], names=schema.names)
+
+    return links.groupBy(*group).applyInArrow(walk, schema)
 
 
 def cycles(links: DataFrame, group: Sequence[str]) -> DataFrame:
     """(group..., cycle_ids sorted as text, cycle_length) for every cycle of parent links."""
-    flags = cycle_flags(links, group)
-    on_cycle = flags.where(F.col("reach").isNotNull()).select(*group, F.col("reach").alias("node")).distinct()
-    state = cut_lineage(
-        on_cycle.join(links, [*group, "node"]).select(
-            *group, "node", F.col("parent").alias("jump"), F.least("node", "parent").alias("low")
-        )
-    )
-    for _ in range(_rounds(links, group)):
-        other = state.select(*group, F.col("node").alias("jump"), F.col("jump").alias("jump2"), F.col("low").alias("low2"))
-        state = cut_lineage(
-            state.join(other, [*group, "jump"]).select(
-                *group, "node", F.col("jump2").alias("jump"), F.least("low", "low2").alias("low")
-            )
-        )
-    return state.groupBy(*group, "low").agg(F.sort_array(F.collect_list("node")).alias("cycle_ids")).select(
-        *group, "cycle_ids", F.size("cycle_ids").alias("cycle_length")
-    )
+    found = _walk(links, group).where(F.col("cycle_ids").isNotNull())
+    return found.select(*group, "cycle_ids", F.size("cycle_ids").alias("cycle_length"))
 
 
 def ancestor_paths(links: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -87,46 +75,11 @@ def ancestor_paths(links: DataFrame, group: Sequence[str]) -> DataFrame:
     empty path is the node's own id with depth 0. Nodes whose chain reaches a cycle get null
     path, ancestors and depth, and in_cycle true.
     """
-    flags = cycle_flags(links, group)
-    acyclic = flags.where(F.col("reach").isNull())
-    state = cut_lineage(
-        acyclic.select(
-            *group,
-            "node",
-            F.when(F.col("parent").isNull(), F.array().cast("array<string>")).otherwise(F.array("parent")).alias("seg"),
-            F.col("ptr").alias("tip"),
-        )
-    )
-    for _ in range(_rounds(links, group)):
-        active = state.where(F.col("tip").isNotNull())
-        if active.isEmpty():
-            break
-        other = state.select(*group, F.col("node").alias("tip"), F.col("seg").alias("seg2"), F.col("tip").alias("tip2"))
-        state = cut_lineage(
-            state.join(other, [*group, "tip"], "left").select(
-                *group,
-                "node",
-                F.when(F.col("tip").isNull(), F.col("seg")).otherwise(F.concat("seg", "seg2")).alias("seg"),
-                F.when(F.col("tip").isNull(), F.lit(None)).otherwise(F.col("tip2")).alias("tip"),
-            )
-        )
-    done = state.select(
-        *group,
-        "node",
-        F.col("seg").alias("ancestors"),
-        F.when(F.size("seg") == 0, F.col("node")).otherwise(F.array_join(F.reverse("seg"), ".")).alias("dotted_path"),
-        F.size("seg").cast("int").alias("depth"),
-        F.lit(False).alias("in_cycle"),
-    )
-    looped = flags.where(F.col("reach").isNotNull()).select(
-        *group,
-        "node",
-        F.lit(None).cast("array<string>").alias("ancestors"),
-        F.lit(None).cast("string").alias("dotted_path"),
-        F.lit(None).cast("int").alias("depth"),
-        F.lit(True).alias("in_cycle"),
+    known = F.col("ancestors").isNotNull()
+    path = F.when(F.size("ancestors") == 0, F.col("node")).otherwise(F.array_join(F.reverse("ancestors"), "."))
+    return _walk(links, group).select(
+        *group, "node", "ancestors", F.when(known, path).alias("dotted_path"), F.when(known, F.size("ancestors")).alias("depth"), (~known).alias("in_cycle")
     )
-    return done.unionByName(looped)
 
 
 def subtree_rollup(paths: DataFrame, items: DataFrame, group: Sequence[str]) -> DataFrame:

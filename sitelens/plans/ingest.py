@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.functions.values import NUMBER_TEXT, parse_integer, parse_number
-from sitelens.session import run_folder
+from sitelens.session import cut_lineage, run_folder
 from sitelens.sources.collection import board_items, field_type_profile, replace_backup
-from sitelens.sources.rest import catalog_tables, fetch_failures, records_to_cells, write_rest_tables
+from sitelens.sources.records import record_cells
+from sitelens.sources.rest import REST_TABLE, catalog_tables, fetch_failures, table_records, write_rest_tables
 from sitelens.sources.sql import sql_strings_table, write_sql_strings
-from sitelens.sources.tables import read_table
+from sitelens.sources.tables import read_table, write_outputs
 
 HOT_BOARD = "BRD-000000"
 
@@ -29,14 +30,17 @@ def rest_fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fetch_failures(_bodies(spark, tables_dir))
 
 
-def rest_table_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every cell of every exported table: (catalog, table, record, column, value)."""
-    return records_to_cells(_bodies(spark, tables_dir))
+def rest_table_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every cell of every exported table: (catalog, table, record, column, value).
 
-
-def export_rest_tables(bodies: DataFrame, out_dir: str) -> tuple[list[str], DataFrame]:
-    """Write one CSV per fetched table; returns the written names and the tables that failed."""
-    return write_rest_tables(bodies, f"{out_dir}/tables"), fetch_failures(bodies)
+    Each table is written as a CSV to ``tables`` under ``out_dir``, a new run folder if not given, and the listed
+    tables that could not be fetched to ``failures``.
+    """
+    bodies, folder = _bodies(spark, tables_dir), out_dir or run_folder(spark, "rest_tables")
+    records = cut_lineage(table_records(bodies))
+    write_rest_tables(records, f"{folder}/tables")
+    write_outputs({"failures": fetch_failures(bodies)}, folder)
+    return record_cells(records, REST_TABLE)
 
 
 def fetch_rest_tables(spark: SparkSession, base_url: str, user: str | None = None, password: str | None = None,

@@ -1,22 +1,27 @@
 """Schedule jobs: XER exports and desktop-schedule outlines to tables, trees and activity reports.
 
-One plan covers every file at once. Files are decoded and split in parallel; trees are walked by
-pointer doubling (see ``sitelens.operators.tree``); every join also matches on the file, because ids
-repeat across projects.
+One plan covers every file at once. Files are decoded and split in parallel; the trees and link networks of
+all files are walked in parallel too (``sitelens.operators.tree``, ``sitelens.operators.network``); every join also
+matches on the file, because ids repeat across projects.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitelens.functions.dates import float_days, parse_outline_date, work_days
+from sitelens.functions.dates import MICROS_PER_DAY, float_days, micros_between, parse_outline_date, work_days
+from sitelens.operators.network import critical_path
 from sitelens.operators.outline import classify_outline_rows
 from sitelens.operators.tree import ancestor_paths, cycles, first_parent_links, subtree_rollup
 from sitelens.session import cut_lineage, run_folder
+from sitelens.sources.csv_tables import folder_of, write_csv_tables
+from sitelens.sources.desktop import desktop_records
+from sitelens.sources.records import record_cells, record_lines
 from sitelens.sources.tables import read_table, write_outputs
 from sitelens.sources.xer import (
     calendar_table,
+    link_table,
     project_name,
     task_table,
     wbs_table,
@@ -37,14 +42,14 @@ def parsed_rows(files: DataFrame) -> DataFrame:
     return cut_lineage(xer_rows(files))
 
 
-def xer_table_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every field of every row of every table of every file, in long form."""
-    return xer_cells(xer_rows(_files(spark, tables_dir)))
+def xer_table_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every field of every row of every table of every file, in long form.
 
-
-def export_xer_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write each table of each file as its own CSV with a header, in a folder per project and export."""
-    write_xer_tables(xer_rows(_files(spark, tables_dir)), out_dir)
+    Each table of each file is written as a CSV to ``tables`` under ``out_dir``, a new run folder if not given.
+    """
+    files = _files(spark, tables_dir)
+    write_xer_tables(files, f"{out_dir or run_folder(spark, 'xer_tables')}/tables")
+    return xer_cells(xer_rows(files))
 
 
 def xer_task_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,18 +160,13 @@ def xer_activity_report(spark: SparkSession, tables_dir: str, mode: str = "leaf"
         .withColumn("WBS", F.coalesce("dotted_path", "wbs_id"))
     )
     if mode == "leaf":
-        prefixes = (
-            joined.select("file", "WBS").distinct()
-            .select("file", F.split("WBS", r"\.", -1).alias("parts"))
-            .select("file", F.explode(F.sequence(F.lit(1), F.size("parts"))).alias("k"), "parts")
-            .where(F.col("k") < F.size("parts"))
-            .select("file", F.array_join(F.slice("parts", 1, F.col("k")), ".").alias("WBS"))
-            .distinct()
-            .withColumn("is_prefix", F.lit(True))
-        )
-        typed = joined.join(prefixes, ["file", "WBS"], "left").withColumn(
-            "Type", F.when(F.col("is_prefix"), F.lit("WBS")).otherwise(F.lit("Activity"))
+        # In the order of their segments, a path's descendants follow right after it.
+        path = F.translate("WBS", ".", "\x01")
+        following = F.lead("path").over(Window.partitionBy("file").orderBy("path"))
+        types = joined.select("file", "WBS", path.alias("path")).distinct().withColumn(
+            "Type", F.when(following.startswith(F.concat("path", F.lit("\x01"))), F.lit("WBS")).otherwise(F.lit("Activity"))
         )
+        typed = joined.join(types.drop("path"), ["file", "WBS"])
     elif mode == "longest":
         longest = joined.groupBy("file").agg(F.max(F.length("WBS")).alias("longest"))
         typed = joined.join(longest, "file").withColumn(
@@ -211,6 +211,83 @@ def xer_dropped_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected.select(*cols).unionByName(others.select(*cols))
 
 
+def schedule_critical_path(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Earliest start and finish, float and criticality of every task of each project's latest export.
+
+    Hours count from the project's start and follow from durations and links alone. Projects whose links form a cycle
+    are left out and listed in ``rejected`` under ``out_dir``, a new run folder if not given.
+    """
+    rows = parsed_rows(_latest_files(_files(spark, tables_dir)))
+    number = lambda name: F.coalesce(F.col(name), F.lit(0.0))
+    tasks = (
+        task_table(rows).where(F.col("task_id").isNotNull()).groupBy("project", "task_id")
+        .agg(F.min(F.struct("row_pos", "task_code", number("target_drtn_hr_cnt").alias("duration"))).alias("first"))
+        .select("project", "task_id", "first.task_code", "first.duration")
+    )
+    links = link_table(rows).select("project", "pred_task_id", "task_id", "pred_type", number("lag_hr_cnt").alias("lag"))
+    found = cut_lineage(critical_path(tasks.drop("task_code"), links, ["project"]))
+    write_outputs({"rejected": found.where("cyclic").select("project")}, out_dir or run_folder(spark, "critical_path"))
+    return found.where("not cyclic").join(tasks.drop("duration"), ["project", "task_id"]).select(
+        "project", "task_id", "task_code", F.col("start").alias("start_hr"), F.col("finish").alias("finish_hr"), F.col("float").alias("float_hr"), "critical"
+    )
+
+
+def schedule_export_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activities added, removed and kept from each export of a project to the next, with slips and progress.
+
+    A file takes part in two comparisons, so its activities are sent to both under the path of the later file, and
+    the two sides meet in one aggregation. Of rows that repeat a code within a file the first counts.
+    """
+    files = _files(spark, tables_dir)
+    exports = Window.partitionBy("project").orderBy("modification_time", "path")
+    listed = files.select(project_name(F.col("path")).alias("project"), "path", "modification_time").select(
+        "path", F.lag("path").over(exports).alias("previous_path"), F.lead("path").over(exports).alias("next_path")
+    )
+    tasks = task_table(xer_rows(files)).where(F.col("task_code").isNotNull()).select("project", "path", "task_code", "row_pos", "early_end_date", "phys_complete_pct")
+    sides = F.array(
+        F.struct(F.col("path").alias("later"), F.col("previous_path").alias("earlier"), F.lit(True).alias("is_later")),
+        F.struct(F.col("next_path").alias("later"), F.col("path").alias("earlier"), F.lit(False).alias("is_later")),
+    )
+    placed = tasks.join(listed, "path").select("project", "task_code", F.inline(sides), F.struct("row_pos", "early_end_date", "phys_complete_pct").alias("row"))
+    compared = placed.where(F.col("later").isNotNull() & F.col("earlier").isNotNull()).groupBy("project", "later", "earlier", "task_code").agg(
+        F.min(F.when(F.col("is_later"), F.col("row"))).alias("new"), F.min(F.when(~F.col("is_later"), F.col("row"))).alias("old")
+    )
+    change = F.when(F.col("old").isNull(), F.lit("added")).when(F.col("new").isNull(), F.lit("removed")).otherwise(F.lit("kept"))
+    return compared.select(
+        "project", F.col("later").alias("path"), F.col("earlier").alias("previous_path"), "task_code", change.alias("change"),
+        (micros_between(F.col("old.early_end_date"), F.col("new.early_end_date")) / F.lit(MICROS_PER_DAY)).alias("finish_slip_days"),
+        (F.col("new.phys_complete_pct") - F.col("old.phys_complete_pct")).alias("progress_gain"),
+    )
+
+
+def progress_curve(report: DataFrame) -> DataFrame:
+    """Monthly running totals of the durations in an activity report, by planned, forecast and actual finish.
+
+    Only the months in which something finishes are summed from the rows; the months between are filled in after that,
+    so rows are never multiplied by months. Sums are taken in decimals, which keeps curves from falling by rounding.
+    """
+    finishes = {"baseline_days": "BL_Project Finish", "forecast_days": "Early Finish", "actual_days": "Finish"}
+    amount = "decimal(38, 12)"
+    days = report.where(F.col("Original Duration").isNotNull()).select(
+        "project", F.col("Original Duration").cast("decimal(26, 12)").alias("days"), *[F.trunc(F.col(c).cast("date"), "month").alias(n) for n, c in finishes.items()]
+    )
+    totals = days.groupBy("project").agg(
+        F.sum("days").alias("total"), F.min(F.least(*finishes)).alias("first"), F.max(F.greatest(*finishes)).alias("last")
+    ).where(F.col("first").isNotNull())
+    finished = days.select("project", "days", F.inline(F.array(*[F.struct(F.lit(n).alias("curve"), F.col(n).alias("month")) for n in finishes]))).where(
+        F.col("month").isNotNull()
+    ).groupBy("project", "month").agg(*[F.sum(F.when(F.col("curve") == n, F.col("days"))).alias(n) for n in finishes])
+    months = totals.select("project", "total", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    so_far = Window.partitionBy("project").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    running = [F.coalesce(F.sum(n).over(so_far), F.lit(0).cast(amount)).cast("double").alias(n) for n in finishes]
+    return months.join(finished, ["project", "month"], "left").select("project", "month", *running, F.col("total").cast("double").alias("total_days"))
+
+
+def schedule_progress_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly S-curve of each project: work finished by plan, by current forecast and in fact."""
+    return progress_curve(xer_activity_report(spark, tables_dir))
+
+
 def outline_activity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 16-column activity report of desktop-schedule task exports, labelled by outline codes."""
     t = classify_outline_rows(read_table(spark, tables_dir, "outline_tasks"))
@@ -304,31 +381,29 @@ SELECT * FROM q WHERE n_missing > 0 OR n_bad > 0 OR finish_before_start
 """
 
 
-def read_outline_exports(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """Desktop-schedule JSON exports (one object per file, each top-level key a table) as one
-    DataFrame per table: (project, row_pos, record map). The ``tasks`` table feeds the outline report.
+DESKTOP_TABLE = ["path", "project", "table_name"]
+
 
-    Each file is read whole; the top-level object is split into table texts and each table's record
-    array into rows with ``from_json``, keeping key order and leaving nested values as JSON text.
+def desktop_schedule_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every cell of every table of every desktop-schedule export: (path, project, table, record, column, value).
+
+    Each table of each file is written as a CSV with a byte-order mark to ``tables`` under ``out_dir``, a new run folder
+    if not given, and the paths of files that aren't valid JSON to ``unreadable``.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
-        F.regexp_replace(F.regexp_extract(F.input_file_name(), r"[^/]*$", 0), r"(?i)\.json$", "").alias("project"),
-        F.explode(F.from_json("value", "map<string,string>")).alias("table", "rows"),
-    )
-    names = [r["table"] for r in files.select("table").distinct().collect()]
-    out = {}
-    for n in names:
-        out[n] = files.where(F.col("table") == n).select(
-            "project", F.posexplode(F.from_json("rows", "array<map<string,string>>")).alias("p", "record")
-        ).select("project", (F.col("p") + 1).cast("bigint").alias("row_pos"), "record")
-    return out
+    folder = out_dir or run_folder(spark, "desktop_tables")
+    found = cut_lineage(desktop_records(read_table(spark, tables_dir, "desktop_exports")))
+    records = found.where(F.col("table_name").isNotNull())
+    lines = record_lines(records, DESKTOP_TABLE).select("project", folder_of(F.col("path")).alias("export"), F.col("table_name").alias("table"), "row_pos", "cells")
+    write_csv_tables(lines, ["project", "export", "table"], ["row_pos"], f"{folder}/tables", bom=True)
+    write_outputs({"unreadable": found.where(F.col("table_name").isNull()).select("path")}, folder)
+    return record_cells(records, DESKTOP_TABLE)
 
 
 def outline_tasks_from_exports(spark: SparkSession, path: str) -> DataFrame:
-    """The ``tasks`` table of desktop-schedule JSON exports in the shape of ``outline_tasks``."""
-    t = read_outline_exports(spark, path)["tasks"]
+    """The ``tasks`` table of the desktop-schedule exports below ``path`` in the shape of ``outline_tasks``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").option("recursiveFileLookup", "true").load(path)
     r = F.col("record")
-    return t.select(
+    return desktop_records(files).where(F.col("table_name") == "tasks").select(
         F.col("row_pos").alias("row_id"), "project",
         r["unique_id"].try_cast("bigint").alias("unique_id"), r["wbs"].alias("wbs"), r["name"].alias("name"),
         *[r[c].alias(c) for c in OUTLINE_DATES],

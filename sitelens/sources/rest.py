@@ -13,13 +13,19 @@ import urllib.error
 import urllib.request
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from sitelens.sources.csv_tables import folder_of, write_csv_tables
+from sitelens.sources.records import record_cells, record_lines
+
 # A listed table: "name":" then ASCII letters, digits or underscores, then a quote; no spaces.
 CATALOG_NAME_PATTERN = r'"name":"([a-zA-Z0-9_]*)"'
 
+#: The columns that name a table.
+REST_TABLE = ["catalog_url", "table_name"]
+
 RECORDS_SCHEMA = "struct<value: array<map<string, string>>>"
 
 
@@ -68,48 +74,15 @@ def table_records(bodies: DataFrame) -> DataFrame:
     ).select("catalog_url", "table_name", (F.col("p") + 1).cast("bigint").alias("row_pos"), "record")
 
 
-def table_columns(records: DataFrame) -> DataFrame:
-    """(catalog_url, table_name, col_pos, column_name): union of keys in first-seen order."""
-    keys = records.select(
-        "catalog_url", "table_name", "row_pos", F.posexplode(F.map_keys("record")).alias("key_pos", "column_name")
-    )
-    first = keys.groupBy("catalog_url", "table_name", "column_name").agg(F.min(F.struct("row_pos", "key_pos")).alias("f"))
-    w = Window.partitionBy("catalog_url", "table_name").orderBy("f")
-    return first.select("catalog_url", "table_name", F.row_number().over(w).cast("int").alias("col_pos"), "column_name")
-
-
 def records_to_cells(bodies: DataFrame) -> DataFrame:
     """One row per (catalog, table, record, column); a key a record lacks gives null."""
-    records = table_records(bodies)
-    cols = table_columns(records).groupBy("catalog_url", "table_name").agg(
-        F.sort_array(F.collect_list(F.struct("col_pos", "column_name"))).alias("cols")
-    )
-    return records.join(cols, ["catalog_url", "table_name"]).select(
-        "catalog_url", "table_name", "row_pos", "record", F.explode("cols").alias("c")
-    ).select(
-        "catalog_url", "table_name", "row_pos", F.col("c.col_pos").alias("col_pos"),
-        F.col("c.column_name").alias("column_name"), F.col("record")[F.col("c.column_name")].alias("value"),
-    )
+    return record_cells(table_records(bodies), REST_TABLE)
 
 
-def write_rest_tables(bodies: DataFrame, out_dir: str) -> list[str]:
-    """One CSV with header per listed, fetched table under ``out_dir/<table>/``; returns the names.
-
-    Only table and column names reach the driver.
-    """
-    cells = records_to_cells(bodies)
-    layout = cells.groupBy("catalog_url", "table_name").agg(
-        F.sort_array(F.collect_set(F.struct("col_pos", "column_name"))).alias("cols")
-    ).collect()
-    records = table_records(bodies)
-    written = []
-    for i, r in enumerate(layout):
-        names = [c["column_name"] for c in r["cols"]]
-        t = records.where((F.col("catalog_url") == r["catalog_url"]) & (F.col("table_name") == r["table_name"]))
-        t.orderBy("row_pos").select(*[F.col("record")[n].alias(n) for n in names]).write.option("header", True).option("escape", '"').option(
-            "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{out_dir}/{i:04d}_{r['table_name']}")
-        written.append(r["table_name"])
-    return written
+def write_rest_tables(records: DataFrame, out_dir: str) -> None:
+    """One CSV with header per table of ``records``, in ``out_dir/catalog=<folder>-<digest>/table=<name>/``."""
+    lines = record_lines(records, REST_TABLE).select(folder_of(F.col("catalog_url")).alias("catalog"), F.col("table_name").alias("table"), "row_pos", "cells")
+    write_csv_tables(lines, ["catalog", "table"], ["row_pos"], out_dir)
 
 
 # --- fetching -----------------------------------------------------------------------------------

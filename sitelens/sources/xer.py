@@ -2,36 +2,84 @@
 
 An XER file is text: a header line, then per table a ``%T<TAB>name`` line, a ``%F<TAB>field...``
 line and ``%R<TAB>value...`` rows, ending in ``%E``. Files arrive as a binary-file listing
-(path, modification_time, length, content). Decoding is the only Python step (UTF-8 if valid,
-else CP949 dropping bad bytes); all splitting is done with built-in array functions, so every file
-is parsed in parallel and the result is an ordinary DataFrame.
+(path, modification_time, length, content). One Python step finds the tables in a file's bytes and hands on
+their lines in pieces of bounded size, decoded (UTF-8 if the file is valid UTF-8, else CP949 dropping bad
+bytes); all splitting into rows and values is done with built-in array functions.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import codecs
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from sitelens.functions.dates import parse_xer_date
 from sitelens.functions.values import parse_number
+from sitelens.sources.csv_tables import folder_of, write_csv_tables
+
+PIECE_BYTES = 1 << 20
+_TABLE = re.compile(rb"^%T\t([^\n]*)\n?", re.MULTILINE)
+_FIELDS = re.compile(rb"^%F(?:\t[^\n]*)?\r?$", re.MULTILINE)
+_ROW = re.compile(rb"^%R(?:\t|\r?$)", re.MULTILINE)
+_LINE_END = re.compile(rb"\n")
+
+
+def _chunks(data: memoryview) -> Iterator[tuple[memoryview, bool]]:
+    """``data`` in pieces of bounded size, and whether each is the last."""
+    for i in range(0, len(data), PIECE_BYTES):
+        yield data[i : i + PIECE_BYTES], i + PIECE_BYTES >= len(data)
+
+
+def _utf8(data: memoryview) -> memoryview:
+    """``data`` itself if it is valid UTF-8, else what CP949 makes of it without its undecodable bytes."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    try:
+        for chunk in _chunks(data):
+            decoder.decode(*chunk)
+        return data
+    except UnicodeDecodeError:
+        decoder, out = codecs.getincrementaldecoder("cp949")("ignore"), bytearray()
+        for chunk in _chunks(data):
+            out += decoder.decode(*chunk).encode()
+        return memoryview(out)
 
 
-@F.pandas_udf(StringType())
-def decode_xer(content: pd.Series) -> pd.Series:
-    """UTF-8 text if the bytes are valid UTF-8, else CP949 with undecodable bytes dropped; CR LF to LF."""
+def table_pieces(data: memoryview) -> Iterator[tuple[str, list[str], int, int, str]]:
+    """(table name, fields, piece from 0, rows before it, lines) for the lines of all tables in an export's bytes."""
+    data = _utf8(data)
 
-    def one(b):
-        if b is None:
-            return None
-        try:
-            s = bytes(b).decode("utf-8")
-        except UnicodeDecodeError:
-            s = bytes(b).decode("cp949", errors="ignore")
-        return s.replace("\r\n", "\n")
+    def text(part) -> str:
+        return codecs.decode(part, "utf-8").replace("\r\n", "\n")
 
-    return content.map(one)
+    table = _TABLE.search(data)
+    while table:
+        following = _TABLE.search(data, table.end())
+        start, stop = table.end(), following.start() if following else len(data)
+        fields = _FIELDS.search(data, start, stop)
+        fields = text(fields[0]).rstrip("\r").split("\t")[1:] if fields else []
+        piece = rows = 0
+        while start < stop or not piece:
+            cut = _LINE_END.search(data, min(start + PIECE_BYTES, stop), stop)
+            end = cut.end() if cut else stop
+            yield text(table[1]).rstrip("\r").strip(" "), fields, piece, rows, text(data[start:end])
+            piece, rows, start = piece + 1, rows + sum(1 for _ in _ROW.finditer(data[start:end])), end
+        table = following
+
+
+def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(*batch.columns):
+            if content.is_valid:
+                for table in table_pieces(memoryview(content.as_buffer())):
+                    yield pa.RecordBatch.from_pylist([dict(zip(_PIECES.names, (path.as_py(), *table)))], _PIECES)
+
+
+_PIECES = pa.schema([("path", pa.string()), ("table_name", pa.string()), ("fields", pa.list_(pa.string())), ("piece", pa.int32()),
+                     ("rows_before", pa.int64()), ("lines", pa.string())])
 
 
 def project_name(path: Column) -> Column:
@@ -49,52 +97,41 @@ def read_xer_files(spark: SparkSession, path_glob: str) -> DataFrame:
     )
 
 
+def xer_tables(files: DataFrame) -> DataFrame:
+    """The tables of all files: (path, project, table_name, fields, piece, rows_before, lines).
+
+    A long table has several rows, numbered by ``piece`` from 0, of some lines each. Only line-initial markers
+    count, and text before the first ``%T`` is skipped.
+    """
+    pieces = files.select("path", "content").mapInArrow(
+        _split_files, "path string, table_name string, fields array<string>, piece int, rows_before long, lines string"
+    )
+    return pieces.select("path", project_name(F.col("path")).alias("project"), *pieces.columns[1:])
+
+
+def _row_lines(lines: Column) -> Column:
+    return F.filter(F.split(lines, "\n", -1), lambda l: l.startswith("%R\t") | (l == "%R"))
+
+
+def _values(line: Column) -> Column:
+    """A row's values in the order of ``fields``: padded with null, an empty value is null, one too many is an error."""
+    raw = F.transform(after_tag(line), lambda v: F.when(v != "", v))
+    too_long = F.raise_error(F.concat(F.lit("XER row longer than its field list: "), F.col("path"), F.lit(" "), F.col("table_name")))
+    return F.when(F.size(raw) > F.size("fields"), too_long).otherwise(
+        F.concat(raw, F.array_repeat(F.lit(None).cast("string"), F.size("fields") - F.size(raw)))
+    )
+
+
 def xer_rows(files: DataFrame) -> DataFrame:
     """One row per ``%R`` line: (path, project, table_name, row_pos, fields, values).
 
-    Only line-initial markers count; text before the first ``%T`` is skipped and ``%E`` dropped.
     ``values`` is padded with null to the field list; an empty value is null; a row longer than its
     field list raises an error.
     """
-    text = F.concat(F.lit("\n"), decode_xer(F.col("content")))
-    chunks = files.select(
-        "path",
-        project_name(F.col("path")).alias("project"),
-        F.posexplode(F.split(text, "\n%T\t", -1)).alias("table_idx", "chunk"),
-    ).where(F.col("table_idx") > 0)
-    lines = F.split(F.col("chunk"), "\n", -1)
-    tables = chunks.select(
-        "path",
-        "project",
-        F.trim(lines[0]).alias("table_name"),
-        F.filter(lines, lambda l: l.startswith("%F\t") | (l == "%F")).alias("f_lines"),
-        F.filter(lines, lambda l: l.startswith("%R\t") | (l == "%R")).alias("r_lines"),
-    )
-    fields = after_tag(F.col("f_lines")[0])
-    rows = tables.select(
-        "path", "project", "table_name", fields.alias("fields"),
-        F.posexplode("r_lines").alias("pos", "r_line"),
-    )
-    raw = F.transform(after_tag(F.col("r_line")), lambda v: F.when(v != "", v))
-    return rows.select(
-        "path",
-        "project",
-        "table_name",
-        (F.col("pos") + 1).cast("bigint").alias("row_pos"),
-        "fields",
-        raw.alias("raw"),
+    return xer_tables(files).select(
+        "path", "project", "table_name", "fields", "rows_before", F.posexplode(_row_lines(F.col("lines"))).alias("pos", "line")
     ).select(
-        "path",
-        "project",
-        "table_name",
-        "row_pos",
-        "fields",
-        F.when(
-            F.size("raw") > F.size("fields"),
-            F.raise_error(F.concat(F.lit("XER row longer than its field list: "), F.col("path"), F.lit(" "), F.col("table_name"))),
-        )
-        .otherwise(F.transform("fields", lambda f, i: F.get(F.col("raw"), i)))
-        .alias("values"),
+        "path", "project", "table_name", (F.col("rows_before") + F.col("pos") + 1).alias("row_pos"), "fields", _values(F.col("line")).alias("values")
     )
 
 
@@ -158,22 +195,21 @@ def calendar_table(rows: DataFrame) -> DataFrame:
     )
 
 
-def _csv_line(values: Column) -> Column:
-    """``values`` as one CSV line; text with commas or quotes is quoted, null is empty."""
-    quoted = lambda v: F.when(v.rlike('[",\r\n]'), F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(v)
-    return F.array_join(F.transform(values, lambda v: F.coalesce(quoted(v), F.lit(""))), ",")
+def link_table(rows: DataFrame) -> DataFrame:
+    """Typed TASKPRED rows: links from a task's predecessor to the task, with their type and lag in hours."""
+    t = xer_table(rows, "TASKPRED", ["task_id", "pred_task_id", "pred_type", "lag_hr_cnt"])
+    return t.withColumn("lag_hr_cnt", parse_number(F.col("lag_hr_cnt"), trim=False))
 
 
-def write_xer_tables(rows: DataFrame, out_dir: str) -> None:
-    """Write each table of each file as one CSV with a header of its own fields.
+def write_xer_tables(files: DataFrame, out_dir: str) -> None:
+    """Write each table of each file as one CSV with a header of its own fields; one without rows has the header alone.
 
-    The folders are ``out_dir/project=<project>/export=<folder the file lay in>/table=<name>/``, so
-    exports of one project stay apart. A table without rows has no file.
+    The folders are ``out_dir/project=<project>/export=<folder the file lay in>-<digest of its path>/table=<name>/``,
+    so exports of one project stay apart.
     """
-    lines = rows.select(
-        "project", F.regexp_extract("path", r"([^/]*)/[^/]*$", 1).alias("export"), F.col("table_name").alias("table"), "row_pos", "fields", "values"
+    rows = F.transform(_row_lines(F.col("lines")), _values)
+    cells = F.when(F.col("piece") == 0, F.concat(F.array("fields"), rows)).otherwise(rows)
+    lines = xer_tables(files).select(
+        "project", folder_of(F.col("path")).alias("export"), F.col("table_name").alias("table"), "piece", F.posexplode(cells).alias("line", "cells")
     )
-    first = F.when(F.col("row_pos") == 1, F.array(_csv_line(F.col("fields")), _csv_line(F.col("values")))).otherwise(F.array(_csv_line(F.col("values"))))
-    folders = ["project", "export", "table"]
-    placed = lines.repartition(*folders).sortWithinPartitions(*folders, "row_pos")
-    placed.select(*folders, F.explode(first).alias("value")).write.partitionBy(*folders).text(out_dir)
+    write_csv_tables(lines, ["project", "export", "table"], ["piece", "line"], out_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import glob
+import hashlib
 
 from pyspark.sql import functions as F
 
@@ -11,27 +12,52 @@ from sitelens.functions.text import strip_patterns
 from sitelens.operators.clean import drop_rare_categories
 from sitelens.operators.search import SearchInputs, distances_per_document
 from sitelens.plans.documents import classify_documents
+from sitelens.sources import xer
 from sitelens.sources.xer import write_xer_tables, xer_cells, xer_rows
 
 
-def test_each_export_has_its_own_folder_and_table_files(spark, scratch):
-    # A made-up schedule export, and a later one of the same project with another field.
-    first = 'ERMHDR\t1\n%T\tTASK\n%F\ttask_id\ttask_name\n%R\t1\tDig, "deep"\n%R\t2\t\n%T\tPROJECT\n%F\tproj_id\n%R\t9\n%E\n'
-    second = "ERMHDR\t1\n%T\tTASK\n%F\ttask_id\tstatus\n%R\t1\tdone\n%E\n"
-    files = spark.createDataFrame(
-        [("s/exports/2024-01/P1.xer", bytearray(first.encode())), ("s/exports/2024-02/P1.xer", bytearray(second.encode()))], "path string, content binary"
-    )
-    write_xer_tables(xer_rows(files), f"{scratch}/out")
+def _csv_rows(pattern, encoding="utf-8"):
+    (path,) = glob.glob(pattern)
+    with open(path, encoding=encoding, newline="") as f:
+        return list(csv.reader(f))
 
-    def read(folder):
-        (path,) = glob.glob(f"{scratch}/out/{folder}/part-*")
-        with open(path, encoding="utf-8", newline="") as f:
-            return list(csv.reader(f))
 
-    assert read("project=P1/export=2024-01/table=TASK") == [["task_id", "task_name"], ["1", 'Dig, "deep"'], ["2", ""]]
-    assert read("project=P1/export=2024-01/table=PROJECT") == [["proj_id"], ["9"]]
-    assert read("project=P1/export=2024-02/table=TASK") == [["task_id", "status"], ["1", "done"]]
-    assert xer_cells(xer_rows(files)).count() == 7
+def test_each_export_has_its_own_folder_and_table_files(spark, scratch):
+    # Made-up schedule exports of one project: two lie in folders of the same name, one has another field and an empty table.
+    first = 'ERMHDR\t1\n%T\tTASK\n%F\ttask_id\ttask_name\n%R\t1\tDig, "deep"\n%R\t2\t\n%T\tPROJECT\n%F\tproj_id\n%R\t9\n%E\n'
+    second = "ERMHDR\t1\n%T\tTASK\n%F\ttask_id\tstatus\n%R\t1\tdone\n%T\tUDFTYPE\n%F\tudf_id\n%E\n"
+    paths = ["a/2024-01/P1.xer", "b/2024-01/P1.xer", "a/2024-02/P1.xer"]
+    files = spark.createDataFrame([(p, bytearray(t.encode())) for p, t in zip(paths, [first, first, second])], "path string, content binary")
+    write_xer_tables(files, f"{scratch}/out")
+
+    def read(path, table):
+        folder = path.split("/")[1] + "-" + hashlib.md5(path.encode()).hexdigest()[:8]
+        return _csv_rows(f"{scratch}/out/project=P1/export={folder}/table={table}/part-*")
+
+    for path in paths[:2]:
+        assert read(path, "TASK") == [["task_id", "task_name"], ["1", 'Dig, "deep"'], ["2", ""]]
+        assert read(path, "PROJECT") == [["proj_id"], ["9"]]
+    assert read(paths[2], "TASK") == [["task_id", "status"], ["1", "done"]]
+    assert read(paths[2], "UDFTYPE") == [["udf_id"]]
+    assert xer_cells(xer_rows(files)).count() == 12
+
+
+def test_long_tables_are_split_in_pieces(monkeypatch):
+    # A made-up export in CP949 with bytes that don't decode, one of them before a marker.
+    rows = [f"%R\t{i}\t이름 {i}" for i in range(50)]
+    text = "ERMHDR\r\n%T\tTASK\r\n%F\tid\tname\r\n" + "\r\n".join(rows) + "\r\n%R\r\n"
+    data = text.encode("cp949") + b"\xff%T\tNEXT\r\n%F\tid\r\n%R\t\xff7\r\n%E"
+    for size in (7, 64, 1 << 20):
+        monkeypatch.setattr(xer, "PIECE_BYTES", size)
+        pieces = list(xer.table_pieces(memoryview(data)))
+        task = [p for p in pieces if p[0] == "TASK"]
+        assert [p[1] for p in task] == [["id", "name"]] * len(task) and [p[2] for p in task] == list(range(len(task)))
+        assert "".join(p[4] for p in task).split("\n") == ["%F\tid\tname", *rows, "%R", ""]
+        before = 0
+        for p in task:
+            assert p[3] == before
+            before += sum(line.startswith("%R") for line in p[4].split("\n"))
+        assert "".join(p[4] for p in pieces if p[0] == "NEXT") == "%F\tid\n%R\t7\n%E"
 
 
 def test_patterns_are_deleted_in_order(spark):

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+
 from pyspark.sql import functions as F
 
 from sitelens.operators.clean import drop_rare_categories, holdout_flag, sanitize_header, sanitize_headers
 from sitelens.plans.documents import clean_title
 from sitelens.sources.collection import board_items, field_type_profile
+from sitelens.plans.ingest import rest_table_export
 from sitelens.sources.rest import catalog_tables, fetch_failures, records_to_cells
 from sitelens.sources.sheets import read_utf16_sheet, scan_csv, write_utf16_sheet
 from sitelens.sources.sql import sql_strings_table
@@ -62,6 +65,18 @@ def test_catalog_pattern_and_records(spark):
     assert [(r.name, r.reason) for r in fetch_failures(bodies).collect()] == [("T", "status")]
 
 
+def test_rest_export_writes_each_table_and_lists_failures(spark, scratch):
+    catalog = '{"value":[{"name":"Risks"},{"name":"T"}]}'
+    pages = [("https://h/a/odata/", 200, catalog), ("https://h/a/odata/Risks/", 200, '{"value":[{"a":1},{"b":"x,y","a":null}]}'),
+             ("https://h/b/odata/", 200, catalog), ("https://h/b/odata/Risks/", 200, '{"value":[{"c":true}]}'), ("https://h/b/odata/T/", 503, "")]
+    spark.createDataFrame(pages, "url string, status int, body string").write.parquet(f"{scratch}/api_bodies.parquet")
+    assert rest_table_export(spark, scratch, f"{scratch}/out").count() == 5
+    tables = sorted(open(f, encoding="utf-8").read() for f in glob.glob(f"{scratch}/out/tables/catalog=odata-*/table=Risks/part-*"))
+    assert tables == ['a,b\n1,\n,"x,y"\n', "c\ntrue\n"]
+    failures = spark.read.parquet(f"{scratch}/out/failures").collect()
+    assert sorted((r.catalog_url, r.name, r.reason) for r in failures) == [("https://h/a/odata/", "T", "missing"), ("https://h/b/odata/", "T", "status")]
+
+
 def test_holdout_is_stable_and_near_ratio(spark):
     ids = spark.range(0, 20000).select(F.col("id").alias("entry_id"))
     a = ids.select("entry_id", holdout_flag(F.col("entry_id")).alias("t"))
