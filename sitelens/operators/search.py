@@ -1,23 +1,23 @@
 """Sentence search by word-count vectors: cosine distance and raw dot product.
 
-Vectors are sparse (word -> count). Scoring joins sentence words to query words on the word, so a
-(query, sentence) pair is formed only when they share a word; every other pair has dot product 0,
-which the operators account for exactly without forming it. Adaptive execution broadcasts the query
-side where its measured size allows.
+Vectors are sparse (word -> count), and a query can only match sentences that share a word with it. Words that
+nearly every sentence holds would still pair each query with nearly every sentence, so the search goes in two steps
+(:meth:`SearchInputs.candidates`): the sentences with a query's rarest word give a score that the best one reaches at
+least, and from then on only sentences that hold one of the words it takes to reach that score are looked at. The
+result is exact. Adaptive execution broadcasts the query side where its measured size allows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.functions.text import SEARCH_SENTENCE_BREAK, split_sentences, words
-from sitelens.session import cut_lineage
+from sitelens.operators.topk import top_k_per_group
+from sitelens.session import cut_lineage, written
 
-# Sentences of this many space-separated pieces or more are not embedded by the image-text model
-# and score -999.
+# Sentences of this many space-separated pieces or more are not embedded by the image-text model.
 DOT_MAX_PIECES = 77
-DOT_LONG_SCORE = -999.0
 
 TIE_DIGITS = 12
 
@@ -62,13 +62,17 @@ def squared_norm(ws: F.Column) -> F.Column:
     return F.aggregate(F.array_sort(ws), zero, step, lambda acc: acc["ss"] + acc["run"] * acc["run"])
 
 
+def too_long(sentence: F.Column) -> F.Column:
+    """Whether the image-text model doesn't embed the sentence."""
+    return F.size(F.split(sentence, " ", -1)) >= DOT_MAX_PIECES
+
+
 class SearchInputs:
     """Sentence vectors (materialised once) and query vectors, with the shared-word dot products.
 
     Each sentence row carries its word array and squared norm, computed in the row. The dot product
-    with a query is the sum, over the sentence's word occurrences, of the query's count of that word,
-    so scoring is one explode, one join to the query words and one partial
-    aggregate per (query, sentence).
+    with a query is the sum, over the sentence's word occurrences, of the query's count of that word.
+    ``dots`` has it for all pairs that share a word; the searches need only some of them.
     """
 
     def __init__(self, sentences: DataFrame, queries: DataFrame, query_text: str):
@@ -90,14 +94,47 @@ class SearchInputs:
             .agg(F.sum("qc").alias("dot"))
         )
 
-    def cosine(self) -> DataFrame:
-        """(query_id, entry_id, sent_pos, distance) for pairs sharing a word (distance < 1)."""
-        return (
-            self.dots.join(self.sent_norms, ["entry_id", "sent_pos"])
-            .join(self.query_norms, "query_id")
-            .select("query_id", "entry_id", "sent_pos",
-                    (F.lit(1.0) - F.col("dot") / F.sqrt(F.col("qq") * F.col("ss"))).alias("distance"))
-        )
+    def candidates(self, k: int, by_cosine: bool = True) -> DataFrame:
+        """(query_id, entry_id, sent_pos, score): pairs with a shared word, among them the ``k`` best of every query.
+
+        ``score`` is the cosine, or the raw dot product over sentences short enough for it. A pair can occur repeatedly.
+
+        A sentence that holds none of a query's words but some frequent ones can't score more than those words allow:
+        by cosine the length of the query's vector over these words, relative to the whole (Cauchy-Schwarz), and by dot
+        product each word's count times its highest count in any sentence. As long as that stays below the k-th best
+        score already found, these words alone make no match, and sentences aren't searched for them.
+        """
+        sentences = self.vectors if by_cosine else self.vectors.where(~too_long(F.col("sentence")))
+        held = lambda *more: sentences.select("entry_id", "sent_pos", *more, F.explode(F.array_distinct("words")).alias("word"))
+        counts = self.query_counts.join(self.query_norms, "query_id")
+        if by_cosine:
+            use, limit = held(), F.col("cnt") * F.col("cnt") / F.col("qq")
+            most = F.lit(None)
+        else:
+            use, limit = held("words"), F.col("cnt") * F.col("most")
+            most = F.max(F.size("words") - F.size(F.array_remove("words", F.col("word"))))
+        use = use.join(counts.select("word").distinct(), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"), most.alias("most"))
+        terms = written(counts.join(use, "word").select("query_id", "word", "n", limit.alias("limit")), "search-terms")
+        vectors = counts.groupBy("query_id", "qq").agg(F.map_from_entries(F.collect_list(F.struct("word", "cnt"))).alias("counts"))
+
+        def scored(words_of_queries: DataFrame) -> DataFrame:
+            dot = F.aggregate("words", F.lit(0).cast("bigint"), lambda total, w: total + F.coalesce(F.col("counts")[w], F.lit(0)))
+            score = dot / F.sqrt(F.col("qq") * F.col("ss")) if by_cosine else dot.cast("double")
+            searched = written(words_of_queries.join(vectors, "query_id"), "search-queries")
+            return held("words", "ss").join(searched, "word").select("query_id", "entry_id", "sent_pos", score.alias("score"))
+
+        rarest = terms.groupBy("query_id").agg(F.min(F.struct("n", "word")).alias("rarest")).select("query_id", "rarest.word")
+        first = top_k_per_group(scored(rarest), ["query_id"], [F.desc("score"), F.col("entry_id"), F.col("sent_pos")], k, spread_col="entry_id")
+        reached = first.groupBy("query_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).otherwise(F.lit(0.0)).alias("reached"))
+        most_frequent_first = Window.partitionBy("query_id").orderBy(F.desc("n"), "word").rowsBetween(Window.unboundedPreceding, 0)
+        together = F.sum("limit").over(most_frequent_first)
+        together = F.sqrt(together) if by_cosine else together
+        needed = terms.join(reached, "query_id").withColumn("together", together).where(F.col("together") >= F.col("reached") - F.lit(1e-9))
+        return scored(needed.select("query_id", "word"))
+
+    def cosine(self, k: int) -> DataFrame:
+        """(query_id, entry_id, sent_pos, distance) for pairs sharing a word, among them the ``k`` nearest of every query."""
+        return self.candidates(k).select("query_id", "entry_id", "sent_pos", (F.lit(1.0) - F.col("score")).alias("distance"))
 
     def first_sentences(self, k: int) -> list:
         """The k smallest (entry_id, sent_pos) with a non-zero vector: distance 1 to every query."""
@@ -118,7 +155,7 @@ class SearchInputs:
 def best_by_cosine(inp: SearchInputs) -> DataFrame:
     """(query_id, entry_id, sent_pos, distance): the nearest sentence per query; ties to the smallest
     (entry_id, sent_pos). Queries with a zero vector have no non-null distance and no row."""
-    cand = inp.cosine().unionByName(inp.fallback(1))
+    cand = inp.cosine(1).unionByName(inp.fallback(1))
     key = F.struct(F.round("distance", TIE_DIGITS).alias("d"), "entry_id", "sent_pos", "distance")
     return cand.groupBy("query_id").agg(F.min(key).alias("b")).select(
         "query_id", "b.entry_id", "b.sent_pos", "b.distance"
@@ -127,23 +164,15 @@ def best_by_cosine(inp: SearchInputs) -> DataFrame:
 
 def best_by_dot(inp: SearchInputs) -> DataFrame:
     """(query_id, entry_id, sent_pos, score): largest positive dot product per query; sentences of
-    77 or more space-separated pieces score -999 and never match. Ties to the smallest key."""
-    long = inp.sentences.select(
-        "entry_id", "sent_pos", (F.size(F.split("sentence", " ", -1)) >= DOT_MAX_PIECES).alias("too_long")
-    )
-    scored = inp.dots.join(long, ["entry_id", "sent_pos"]).select(
-        "query_id", "entry_id", "sent_pos",
-        F.when(F.col("too_long"), F.lit(DOT_LONG_SCORE)).otherwise(F.col("dot").cast("double")).alias("score"),
-    ).where(F.col("score") > 0)
+    77 or more space-separated pieces never match. Ties to the smallest key."""
+    scored = inp.candidates(1, by_cosine=False)
     key = F.struct((-F.col("score")).alias("neg"), "entry_id", "sent_pos", "score")
     return scored.groupBy("query_id").agg(F.min(key).alias("b")).select("query_id", "b.entry_id", "b.sent_pos", "b.score")
 
 
 def top_k_by_cosine(inp: SearchInputs, k: int = 5) -> DataFrame:
     """(query_id, rank, entry_id, sent_pos, distance) for the k nearest sentences of each query."""
-    from sitelens.operators.topk import top_k_per_group
-
-    cand = inp.cosine().unionByName(inp.fallback(k))
+    cand = inp.cosine(k).unionByName(inp.fallback(k))
     cand = cand.groupBy("query_id", "entry_id", "sent_pos").agg(F.min("distance").alias("distance"))
     order = [F.round("distance", TIE_DIGITS), F.col("entry_id"), F.col("sent_pos")]
     return top_k_per_group(cand, ["query_id"], order, k, spread_col="entry_id").select(

@@ -135,6 +135,18 @@ def document_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preds
 
 
+def suggest_document_types(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """A type for every named file that has none yet, from the classifier saved at ``model_path``.
+
+    Without a path, a classifier is trained and saved first, as in ``document_type_classifier``.
+    """
+    titles = _titles(spark, tables_dir)
+    model = PipelineModel.load(model_path or classify_documents(spark, titles)[2])
+    untyped = titles.where(F.col("file_name").isNotNull() & F.col("doc_type").isNull())
+    names = untyped.select("title_id", clean_title(F.col("file_name")).alias("clean_name"))
+    return model.transform(names).select("title_id", "clean_name", F.col("predicted_type").alias("suggested_type"))
+
+
 # Equivalent SQL (DuckDB) over the view ``doc_titles``. RE2's \s is ASCII only, so Unicode spaces are
 # listed with \p{Z} and the remaining white-space code points.
 _CLEAN_TITLE_SQL = (

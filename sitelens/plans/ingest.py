@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.values import NUMBER_TEXT, parse_integer, parse_number
 from sitelens.session import cut_lineage, run_folder
-from sitelens.sources.collection import board_items, field_type_profile, replace_backup
+from sitelens.sources.collection import HOT_BOARD, board_items, field_type_profile, replace_backup
 from sitelens.sources.records import record_cells
 from sitelens.sources.rest import REST_TABLE, catalog_tables, fetch_failures, table_records, write_rest_tables
 from sitelens.sources.sql import sql_strings_table, write_sql_strings
 from sitelens.sources.tables import read_table, write_outputs
 
-HOT_BOARD = "BRD-000000"
-
-
 def _bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "api_bodies")
 

@@ -13,17 +13,20 @@ from sitelens.functions.values import NUMBER_TEXT
 from sitelens.session import cut_lineage
 from sitelens.sources.standing import read_snapshot, write_snapshot
 
+#: The busiest board, which jobs on a single board read by default.
+HOT_BOARD = "BRD-000000"
+
 
 def scan_collection(spark, source: str, equals: str | None = None, fmt: str = "json", options: dict | None = None,
-                    field: str = "boardId"):
-    """Documents of a collection whose ``field`` equals ``equals`` (all when None).
+                    field: str | Column = "boardId"):
+    """Documents of a collection whose ``field`` (a column or its name) equals ``equals`` (all when None).
 
     ``fmt='mongodb'`` reads a live collection through the MongoDB Spark connector, which pushes the
     filter to the server; ``json`` reads a collection export. The filter is a column predicate either
     way, so Catalyst hands it to the source.
     """
     df = spark.read.format(fmt).options(**(options or {})).load(source)
-    return df if equals is None else df.where(F.col(field) == F.lit(equals))
+    return df if equals is None else df.where((F.col(field) if isinstance(field, str) else field) == F.lit(equals))
 
 
 def parsed(body: Column) -> Column:

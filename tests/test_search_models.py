@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import random
+import re
+from collections import Counter
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -11,7 +16,7 @@ from pyspark.sql import functions as F
 from sitelens.ml.encoders import mean_embeddings
 from sitelens.ml.estimators import PLSRegression, kernel_ridge_linear
 from sitelens.ml.mlp import MLPRegressor
-from sitelens.operators.search import SearchInputs, best_by_cosine, best_by_dot, search_sentences
+from sitelens.operators.search import SearchInputs, best_by_cosine, best_by_dot, search_sentences, top_k_by_cosine
 from sitelens.plans.embeddings import dense_best_match
 
 
@@ -128,3 +133,26 @@ def test_mlp_learns_and_reloads(spark, scratch):
     b = [r.prediction for r in PipelineModel.load(f"{scratch}/m").transform(df).collect()]
     assert np.allclose(a, b)
     assert np.sqrt(np.mean((np.array(a) - y) ** 2)) < 0.5 * np.std(y)
+
+
+def test_common_words_pair_no_phrase_with_every_sentence(spark):
+    rng = random.Random(8)
+    rare = [f"word{i}" for i in range(400)]
+    texts = [(i, 1, " ".join(["the", "the", *rng.sample(rare, rng.randint(1, 6)), "the"][: rng.randint(2, 9)])) for i in range(3000)]
+    texts += [(9000, 1, "the"), (9001, 1, "the the"), (9002, 1, "word1 " * 80), (9003, 1, "...")]
+    phrases = [(i, " ".join(["the", *rng.sample(rare, 3)])) for i in range(60)] + [(100, "the"), (101, "word1 word1"), (102, "unheard"), (103, "")]
+    inp = SearchInputs(spark.createDataFrame(texts, "entry_id long, sent_pos int, sentence string"), spark.createDataFrame(phrases, "query_id long, phrase string"), "phrase")
+    nearest = {(r.query_id, r.rank): (r.entry_id, round(r.distance, 9)) for r in top_k_by_cosine(inp, 3).collect()}
+    first = {r.query_id: (r.entry_id, round(r.distance, 9)) for r in best_by_cosine(inp).collect()}
+    largest = {r.query_id: (r.entry_id, r.score) for r in best_by_dot(inp).collect()}
+    counts = {i: Counter(re.findall(r"\w+", t)) for i, _, t in texts}
+    length = lambda c: math.sqrt(sum(n * n for n in c.values()))
+    for query, phrase in phrases:
+        own = Counter(phrase.split())
+        dots = {i: sum(n * c[w] for w, n in own.items()) for i, c in counts.items()}
+        order = sorted((round(1 - d / (length(own) * length(counts[i])), 9), i) for i, d in dots.items() if own and counts[i])[:3]
+        assert [nearest[query, k + 1] for k in range(len(order))] == [(i, d) for d, i in order]
+        assert first.get(query) == ((order[0][1], order[0][0]) if order else None)
+        best = min(((-d, i) for i, d in dots.items() if d and i != 9002), default=None)
+        assert largest.get(query) == (best and (best[1], float(-best[0])))
+    assert inp.candidates(1).where("query_id < 60").count() < 60 * 3000 / 20
