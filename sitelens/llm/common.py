@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,37 @@ def documents(spark, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the machine. A Python worker waits for its next task for a while, and would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only where the C library is glibc
+    if trim:
+        trim(0)
+
+
+def releasing(work: Callable) -> Callable:
+    """``work`` on a task's batches, with the memory released once they are done."""
+
+    @functools.wraps(work)
+    def until_done(batches: Iterator) -> Iterator:
+        try:
+            yield from work(batches)
+        finally:
+            release_memory()
+
+    return until_done
+
+
+def first_by_hash(rows: DataFrame, most: int, *order: str) -> DataFrame:
+    """``most`` rows of ``rows`` (doc_id, …) with the smallest hashes of doc_id, then by ``order``.
+
+    All but about twice as many are put aside before rows are compared, so what partitions send doesn't grow with their number.
+    """
+    place, top = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)), 1 << 40
+    share = min(1.0, 2 * most / max(1, rows.select("doc_id").count()))
+    return rows.where(place < int(share * top)).orderBy(place, *order).limit(most)
+
+
 def learns_from(doc_id) -> F.Column:
     """False for the third of all documents whose labels no model may learn from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 != 1

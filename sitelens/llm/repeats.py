@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from sitelens.llm.common import BYTE_CODES, documents, staged, utf8_views
+from sitelens.llm.common import BYTE_CODES, documents, releasing, staged, utf8_views
 
 GRAM = 32
 #: Runs per anchor. More of them mean longer shared texts, so fewer strings to list, but more rows.
@@ -197,9 +197,8 @@ def repeated_strings(texts: DataFrame, min_bytes: int) -> DataFrame:
     ``texts`` has the columns text_id (unique, not null) and text.
     """
     kind = texts.schema["text_id"].dataType.simpleString()
-    runs = staged(
-        texts.mapInArrow(_find_runs(min_bytes), f"bucket long, content long, text_id {kind}, start int, length int"), "repeat-runs"
-    )
+    # Runs are found twice, to count their buckets and to keep those that share one: they would take more room than the texts.
+    runs = texts.mapInArrow(releasing(_find_runs(min_bytes)), f"bucket long, content long, text_id {kind}, start int, length int")
     buckets = runs.groupBy("bucket").agg(F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("alike"))
     # One number for start and length (below 2^16) takes less room in the shuffle than two.
     packed = runs.select("bucket", "content", "text_id", (F.shiftleft(F.col("start").cast("long"), 16) + F.col("length")).alias("place"))
@@ -215,7 +214,7 @@ def repeated_strings(texts: DataFrame, min_bytes: int) -> DataFrame:
     listed = contents.groupBy("run.text_id").agg(F.collect_list(F.struct("run.start", "run.length", "settled")).alias("runs"))
     strings = staged(
         texts.join(listed, "text_id").select("text_id", "text", "runs")
-        .mapInArrow(_list_strings(min_bytes), f"string long, text_id {kind}, start int, settled boolean"), "repeat-strings",
+        .mapInArrow(releasing(_list_strings(min_bytes)), f"string long, text_id {kind}, start int, settled boolean"), "repeat-strings",
     )
     several = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
     single = strings.where("not settled").join(several, "string", "left_semi").select("text_id", "start", F.lit(1).alias("length"))
@@ -237,7 +236,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, whole_characters: bool
     others = [c for c in docs.columns if c not in ("text", *RESULTS)]
     schema = StructType([*docs.select(*[f"`{c}`" for c in others]).schema, *(StructField(n, BinaryType() if n == "kept" else LongType()) for n in RESULTS)])
     joined = docs.join(found, "doc_id", "left").select(*[f"`{c}`" for c in others], "text", "found in text")
-    return joined.mapInArrow(_cut(min_bytes, whole_characters), schema)
+    return joined.mapInArrow(releasing(_cut(min_bytes, whole_characters)), schema)
 
 
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
