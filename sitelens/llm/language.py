@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm.common import documents, learns_from, utf8_views
+from sitelens.llm.common import documents, first_by_hash, learns_from, release_memory, utf8_views
 
 WINDOW = 96
 UNKNOWN = "und"
@@ -171,11 +171,8 @@ def fit_language_model(labelled: DataFrame, sample: int = 6000) -> LanguageModel
     None if nothing is labelled.
     """
     at = F.pmod(F.xxhash64("doc_id", F.lit("window")), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    rows = (
-        labelled.where("lang is not null and length(text) > 0")
-        .select("lang", F.substring("text", at, F.lit(WINDOW)).alias("piece"), F.xxhash64("doc_id").alias("place"))
-        .orderBy("place", "piece").limit(sample).collect()
-    )
+    pieces = labelled.where("lang is not null and length(text) > 0").select("doc_id", "lang", F.substring("text", at, F.lit(WINDOW)).alias("piece"))
+    rows = first_by_hash(pieces, sample, "piece", "lang").collect()
     if not rows:
         return None
     languages = sorted({r.lang for r in rows})
@@ -200,10 +197,13 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     docs = docs.drop("lang_pred", "score")
 
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for series in texts:
-            parts = [model.document_chances(data, bounds) for _, _, data, bounds in utf8_views(pa.array(series, pa.string()))]
-            chances = np.concatenate(parts) if parts else np.zeros((0, len(model.languages)))
-            yield pd.DataFrame({"lang": np.array(model.languages, object)[chances.argmax(axis=1)], "score": chances.max(axis=1).clip(0, 1)})
+        try:
+            for series in texts:
+                parts = [model.document_chances(data, bounds) for _, _, data, bounds in utf8_views(pa.array(series, pa.string()))]
+                chances = np.concatenate(parts) if parts else np.zeros((0, len(model.languages)))
+                yield pd.DataFrame({"lang": np.array(model.languages, object)[chances.argmax(axis=1)], "score": chances.max(axis=1).clip(0, 1)})
+        finally:
+            release_memory()
 
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     if model is None:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm.common import documents, scramble, staged, utf8_views
+from sitelens.llm.common import documents, releasing, scramble, staged, utf8_views
 from sitelens.llm.components import connected, smallest_reachable
 from sitelens.llm.setsketch import joint_similarity, sketches
 from sitelens.llm.shingles import shingle_sets
@@ -104,7 +104,7 @@ def _differences(pairs: DataFrame, docs: DataFrame, words: int, percent: int) ->
     kind = docs.schema["doc_id"].dataType.simpleString()
     both = pairs.join(docs.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text")), "leader").join(docs, "doc_id")
     return both.select("leader", "doc_id", "leader_text", "text").mapInArrow(
-        _differ(words, percent), f"leader {kind}, doc_id {kind}, size long, linked boolean, apart binary"
+        releasing(_differ(words, percent)), f"leader {kind}, doc_id {kind}, size long, linked boolean, apart binary"
     )
 
 
@@ -180,7 +180,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = staged(
-        docs.mapInArrow(_describe(shingle_words), f"doc_id {kind}, n_shingles long, digest long, digest2 long, registers binary"),
+        docs.mapInArrow(releasing(_describe(shingle_words)), f"doc_id {kind}, n_shingles long, digest long, digest2 long, registers binary"),
         "near-duplicate-sketches",
     )
     same = ["n_shingles", "digest", "digest2"]
@@ -201,7 +201,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     texts = staged(docs.join(compared, "doc_id", "left_semi"), "near-duplicate-texts")
     side = lambda x, n: sketched.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n{n}"), F.col("registers").alias(f"r{n}"))
     sized = stars.join(side("leader", "a"), "leader").join(side("doc_id", "b"), "doc_id").where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)")
-    likely = staged(sized.mapInArrow(_likely(percent / 100), f"leader {kind}, doc_id {kind}"), "near-duplicate-pairs")
+    likely = staged(sized.mapInArrow(releasing(_likely(percent / 100)), f"leader {kind}, doc_id {kind}"), "near-duplicate-pairs")
     links = staged(_differences(likely, texts, shingle_words, percent).where("linked").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")), "near-duplicate-links")
     links = links.unionByName(_links_among_members(stars, links, texts, shingle_words, percent))
     groups = distinct.join(connected(links).withColumnRenamed("doc_id", "first_id"), "first_id", "left")

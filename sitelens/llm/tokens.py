@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm.common import documents, utf8_views
+from sitelens.llm.common import documents, releasing, utf8_views
 from sitelens.llm.repeats import GRAM, gram_ids
 
 #: A cut follows about one position in 2**CUT_BITS.
@@ -142,7 +142,7 @@ def encode_texts(texts: DataFrame, tokenizer_file: str) -> DataFrame:
     whole text; a null text reads as empty. ``tokenizer_file`` must be readable on every executor.
     """
     kind = texts.schema["text_id"].dataType.simpleString()
-    coded = texts.select("text_id", "text").mapInArrow(_encode(tokenizer_file), f"text_id {kind}, ids binary, decoded string")
+    coded = texts.select("text_id", "text").mapInArrow(releasing(_encode(tokenizer_file)), f"text_id {kind}, ids binary, decoded string")
     return coded.select("text_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decoded")
 
 
