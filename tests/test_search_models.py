@@ -17,6 +17,7 @@ from sitelens.ml.encoders import mean_embeddings
 from sitelens.ml.estimators import PLSRegression, kernel_ridge_linear
 from sitelens.ml.mlp import MLPRegressor
 from sitelens.operators.search import SearchInputs, best_by_cosine, best_by_dot, search_sentences, top_k_by_cosine
+from sitelens.operators.similarity import similar_pairs
 from sitelens.plans.embeddings import dense_best_match
 
 
@@ -156,3 +157,15 @@ def test_common_words_pair_no_phrase_with_every_sentence(spark):
         best = min(((-d, i) for i, d in dots.items() if d and i != 9002), default=None)
         assert largest.get(query) == (best and (best[1], float(-best[0])))
     assert inp.candidates(1).where("query_id < 60").count() < 60 * 3000 / 20
+
+
+def _joins(df):
+    return re.findall(r"(?:BroadcastHashJoin|SortMergeJoin) .*", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_set_join_broadcasts_no_sets(spark):
+    sets = spark.createDataFrame([("b", f"k{i}", ["pump", "delay", "site", "late", f"w{i // 2}"]) for i in range(6)],
+                                 "board string, code string, words array<string>")
+    pairs = similar_pairs(sets, "board", "code", "words")
+    assert not any(j.startswith("Broadcast") for j in _joins(pairs)), _joins(pairs)
+    assert {(r.key_a, r.key_b) for r in pairs.collect()} == {("k0", "k1"), ("k2", "k3"), ("k4", "k5")}
