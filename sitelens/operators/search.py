@@ -4,7 +4,8 @@ Vectors are sparse (word -> count), and a query can only match sentences that sh
 nearly every sentence holds would still pair each query with nearly every sentence, so the search goes in two steps
 (:meth:`SearchInputs.candidates`): the sentences with a query's rarest word give a score that the best one reaches at
 least, and from then on only sentences that hold one of the words it takes to reach that score are looked at. The
-result is exact. Adaptive execution broadcasts the query side where its measured size allows.
+result is exact. The query side of a join goes to every task while it is small. The sentence side never does: Spark
+judges it by the size of the files it comes from, of which exploded words are a multiple.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.text import SEARCH_SENTENCE_BREAK, split_sentences, words
 from sitelens.operators.topk import top_k_per_group
-from sitelens.session import cut_lineage, written
+from sitelens.session import cut_lineage, sent_if_small, written
 
 # Sentences of this many space-separated pieces or more are not embedded by the image-text model.
 DOT_MAX_PIECES = 77
@@ -67,6 +68,11 @@ def too_long(sentence: F.Column) -> F.Column:
     return F.size(F.split(sentence, " ", -1)) >= DOT_MAX_PIECES
 
 
+def with_sentence(inp: SearchInputs, best: DataFrame) -> DataFrame:
+    """``best`` with the text of each sentence it names."""
+    return inp.sentences.join(sent_if_small(written(best, "search-best")), ["entry_id", "sent_pos"])
+
+
 class SearchInputs:
     """Sentence vectors (materialised once) and query vectors, with the shared-word dot products.
 
@@ -79,7 +85,7 @@ class SearchInputs:
         if "words" not in sentences.columns:
             sentences = sentences.withColumn("words", words(F.col("sentence")))
         vec = sentences.select("entry_id", "sent_pos", "sentence", "words")
-        self.vectors = cut_lineage(vec.withColumn("ss", squared_norm(F.col("words"))))
+        self.vectors = cut_lineage(vec.withColumn("ss", squared_norm(F.col("words")))).hint("merge")
         self.sentences = self.vectors.select("entry_id", "sent_pos", "sentence")
         self.sent_norms = self.vectors.where(F.col("ss") > 0).select("entry_id", "sent_pos", "ss")
         self.query_counts = term_counts(queries, ["query_id"], query_text)
@@ -89,7 +95,7 @@ class SearchInputs:
         q = self.query_counts.select("query_id", "word", F.col("cnt").alias("qc"))
         self.dots = (
             self.vectors.select("entry_id", "sent_pos", F.explode("words").alias("word"))
-            .join(q, "word")
+            .join(sent_if_small(q), "word")
             .groupBy("query_id", "entry_id", "sent_pos")
             .agg(F.sum("qc").alias("dot"))
         )
@@ -113,7 +119,7 @@ class SearchInputs:
         else:
             use, limit = held("words"), F.col("cnt") * F.col("most")
             most = F.max(F.size("words") - F.size(F.array_remove("words", F.col("word"))))
-        use = use.join(counts.select("word").distinct(), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"), most.alias("most"))
+        use = use.join(sent_if_small(counts.select("word").distinct()), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"), most.alias("most"))
         terms = written(counts.join(use, "word").select("query_id", "word", "n", limit.alias("limit")), "search-terms")
         vectors = counts.groupBy("query_id", "qq").agg(F.map_from_entries(F.collect_list(F.struct("word", "cnt"))).alias("counts"))
 
@@ -121,7 +127,7 @@ class SearchInputs:
             dot = F.aggregate("words", F.lit(0).cast("bigint"), lambda total, w: total + F.coalesce(F.col("counts")[w], F.lit(0)))
             score = dot / F.sqrt(F.col("qq") * F.col("ss")) if by_cosine else dot.cast("double")
             searched = written(words_of_queries.join(vectors, "query_id"), "search-queries")
-            return held("words", "ss").join(searched, "word").select("query_id", "entry_id", "sent_pos", score.alias("score"))
+            return held("words", "ss").join(sent_if_small(searched), "word").select("query_id", "entry_id", "sent_pos", score.alias("score"))
 
         rarest = terms.groupBy("query_id").agg(F.min(F.struct("n", "word")).alias("rarest")).select("query_id", "rarest.word")
         first = top_k_per_group(scored(rarest), ["query_id"], [F.desc("score"), F.col("entry_id"), F.col("sent_pos")], k, spread_col="entry_id")

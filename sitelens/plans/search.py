@@ -17,6 +17,7 @@ from sitelens.operators.search import (
     distances_per_document,
     search_sentences,
     top_k_by_cosine,
+    with_sentence,
 )
 from sitelens.sources.tables import read_table
 
@@ -32,7 +33,7 @@ def sentence_search_cosine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per phrase, the sentence with the smallest cosine distance."""
     inp = _inputs(spark, tables_dir)
     best = best_by_cosine(inp)
-    return best.join(inp.sentences, ["entry_id", "sent_pos"]).select(
+    return with_sentence(inp, best).select(
         F.col("query_id").alias("phrase_id"), "entry_id", "sent_pos", "sentence", "distance"
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sitelens.ml.encoders import mean_embeddings
 from sitelens.ml.estimators import PLSRegression, kernel_ridge_linear
 from sitelens.ml.mlp import MLPRegressor
-from sitelens.operators.search import SearchInputs, best_by_cosine, best_by_dot, search_sentences, top_k_by_cosine
+from sitelens.operators.search import SearchInputs, best_by_cosine, best_by_dot, search_sentences, top_k_by_cosine, with_sentence
 from sitelens.operators.similarity import similar_pairs
 from sitelens.plans.embeddings import dense_best_match
 
@@ -163,6 +163,16 @@ def _joins(df):
     return re.findall(r"(?:BroadcastHashJoin|SortMergeJoin) .*", df._jdf.queryExecution().executedPlan().toString())
 
 
+def test_sentences_are_never_broadcast(spark):
+    """Files tell little of the size of exploded words: phrases go to the sentences, however small those seem."""
+    sentences = spark.createDataFrame([(1, 1, "Pump delay.")], "entry_id long, sent_pos int, sentence string")
+    phrases = spark.createDataFrame([(i, f"pump delay at site {i}") for i in range(200)], "query_id long, phrase string")
+    inp = SearchInputs(sentences, phrases, "phrase")
+    for df in (inp.candidates(1), inp.candidates(1, by_cosine=False), with_sentence(inp, best_by_cosine(inp))):
+        assert _joins(df) and not any("BuildLeft" in j for j in _joins(df)), _joins(df)
+    assert with_sentence(inp, best_by_cosine(inp)).count() == 200
+
+
 def test_set_join_broadcasts_no_sets(spark):
     sets = spark.createDataFrame([("b", f"k{i}", ["pump", "delay", "site", "late", f"w{i // 2}"]) for i in range(6)],
                                  "board string, code string, words array<string>")
