@@ -168,7 +168,7 @@ def test_sentences_are_never_broadcast(spark):
     sentences = spark.createDataFrame([(1, 1, "Pump delay.")], "entry_id long, sent_pos int, sentence string")
     phrases = spark.createDataFrame([(i, f"pump delay at site {i}") for i in range(200)], "query_id long, phrase string")
     inp = SearchInputs(sentences, phrases, "phrase")
-    for df in (inp.candidates(1), inp.candidates(1, by_cosine=False), with_sentence(inp, best_by_cosine(inp))):
+    for df in (inp.candidates(1), inp.candidates(1, by_cosine=False), top_k_by_cosine(inp, 2), with_sentence(inp, best_by_cosine(inp))):
         assert _joins(df) and not any("BuildLeft" in j for j in _joins(df)), _joins(df)
     assert with_sentence(inp, best_by_cosine(inp)).count() == 200
 
