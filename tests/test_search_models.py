@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sitelens.ml.encoders import mean_embeddings
 from sitelens.ml.estimators import PLSRegression, kernel_ridge_linear
-from sitelens.ml.mlp import MLPRegressor
+from sitelens.ml.mlp import MLPRegressor, SparseRows
 from sitelens.operators.search import SearchInputs, best_by_cosine, best_by_dot, search_sentences, top_k_by_cosine, with_sentence
 from sitelens.operators.similarity import similar_pairs
 from sitelens.plans.embeddings import dense_best_match
@@ -179,3 +179,11 @@ def test_set_join_broadcasts_no_sets(spark):
     pairs = similar_pairs(sets, "board", "code", "words")
     assert not any(j.startswith("Broadcast") for j in _joins(pairs)), _joins(pairs)
     assert {(r.key_a, r.key_b) for r in pairs.collect()} == {("k0", "k1"), ("k2", "k3"), ("k4", "k5")}
+
+
+def test_mlp_rows_are_kept_sparse():
+    full = np.array([[0.0, 2.0, 0.0], [0.0, 0.0, 0.0], [1.0, 0.0, 3.0]])
+    rows = SparseRows([Vectors.sparse(3, {1: 2.0}), Vectors.sparse(3, {}), Vectors.dense(full[2])])
+    assert len(rows.values) == 3
+    for chosen in ([2, 0], [1], [0, 1, 2, 2]):
+        assert np.array_equal(rows.dense(np.array(chosen)), full[chosen])
