@@ -74,6 +74,16 @@ def window_share(sample: np.ndarray, k: int, recall: float) -> float:
     return share if share * CURVES < 1 else 1.0
 
 
+def joined_partitions(placed: DataFrame, blocks: int) -> DataFrame:
+    """``placed`` with its partitions, numbered by ``block``, joined to at most ``blocks`` runs of neighbouring ones.
+
+    Spark may cut a curve into more partitions than asked for. A query gets k rows from every block it meets, so blocks
+    have to follow the number of vectors, not that of partitions.
+    """
+    partitions = (placed.agg(F.max("block")).first()[0] or 0) + 1
+    return placed.withColumn("block", F.floor(F.col("block") * blocks / partitions).cast("int")) if partitions > blocks else placed
+
+
 def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.95, sample: int = 5000) -> DataFrame:
     """query_id, rank, vec_id and score of the ``k`` nearest other rows for each row of ``vectors`` that ``is_query`` marks.
 
@@ -96,7 +106,7 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, recall: float = 0
     placed = parts[0]
     for part in parts[1:]:
         placed = placed.unionByName(part)
-    placed = staged(placed, "search-curves")
+    placed = joined_partitions(staged(placed, "search-curves"), blocks)
     ends = placed.groupBy("curve").agg(F.min("block").alias("first"), F.max("block").alias("last"), F.sum(F.col("asks").cast("int")).alias("asked"))
     ends = {r.curve: r for r in ends.collect()}
     slices = max(1, math.ceil(max((r.asked for r in ends.values()), default=0) / QUERIES))

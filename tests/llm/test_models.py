@@ -95,6 +95,13 @@ def test_nearest_vectors(spark, clusters):
     assert all(r.score == pytest.approx(vectors[r.query_id] @ vectors[r.vec_id]) for r in got)
 
 
+def test_search_blocks_follow_the_rows_not_the_partitions(spark):
+    placed = spark.createDataFrame([(i, i // 3) for i in range(33)], "vec_id long, block int")
+    joined = [r.block for r in neighbours.joined_partitions(placed, 2).orderBy("vec_id").collect()]
+    assert joined == sorted(joined) and set(joined) == {0, 1}
+    assert neighbours.joined_partitions(placed, 11).exceptAll(placed).isEmpty()
+
+
 def test_near_duplicate_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((60, 16))
