@@ -10,8 +10,12 @@ judges it by the size of the files it comes from, of which exploded words are a
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from sitelens.functions.text import SEARCH_SENTENCE_BREAK, split_sentences, words
 from sitelens.operators.topk import top_k_per_group
@@ -22,6 +26,9 @@ DOT_MAX_PIECES = 77
 
 TIE_DIGITS = 12
 
+# Pairs of a sentence and a query whose distances a task works out together.
+PAIRS_AT_ONCE = 1_000_000
+
 
 def search_sentences(df: DataFrame, text_col: str, id_col: str = "entry_id", dedupe: bool = True) -> DataFrame:
     """(id, sent_pos, sentence, words) of non-null texts, split after . ! ? and white space; text kept.
@@ -74,11 +81,10 @@ def with_sentence(inp: SearchInputs, best: DataFrame) -> DataFrame:
 
 
 class SearchInputs:
-    """Sentence vectors (materialised once) and query vectors, with the shared-word dot products.
+    """Sentence vectors (materialised once) and query vectors.
 
     Each sentence row carries its word array and squared norm, computed in the row. The dot product
     with a query is the sum, over the sentence's word occurrences, of the query's count of that word.
-    ``dots`` has it for all pairs that share a word; the searches need only some of them.
     """
 
     def __init__(self, sentences: DataFrame, queries: DataFrame, query_text: str):
@@ -92,13 +98,6 @@ class SearchInputs:
         self.query_norms = queries.select("query_id").join(
             norms(self.query_counts, ["query_id"], "qq"), "query_id", "left"
         ).select("query_id", F.coalesce("qq", F.lit(0)).alias("qq"))
-        q = self.query_counts.select("query_id", "word", F.col("cnt").alias("qc"))
-        self.dots = (
-            self.vectors.select("entry_id", "sent_pos", F.explode("words").alias("word"))
-            .join(sent_if_small(q), "word")
-            .groupBy("query_id", "entry_id", "sent_pos")
-            .agg(F.sum("qc").alias("dot"))
-        )
 
     def candidates(self, k: int, by_cosine: bool = True) -> DataFrame:
         """(query_id, entry_id, sent_pos, score): pairs with a shared word, among them the ``k`` best of every query.
@@ -190,25 +189,58 @@ def distances_per_document(inp: SearchInputs, block: int = 1000) -> DataFrame:
     """(query_id, entry_id, distances in sent_pos order, best) for every query and document.
 
     The result has one row per (query, document) by definition. Documents meet the queries in blocks of
-    about ``block``; distances of pairs sharing no word are 1, or null where a vector is zero.
+    about ``block``; distances of pairs sharing no word are 1, or null where a vector is zero. Only sentences
+    are shuffled, once per block, and a task holds the distances of about ``PAIRS_AT_ONCE`` pairs.
     """
-    blocks = inp.query_norms.count() // block + 1
-    queries = inp.query_norms.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-    doc = (
-        inp.vectors.select("entry_id", "sent_pos", "ss")
-        .groupBy("entry_id")
-        .agg(F.sort_array(F.collect_list(F.struct("sent_pos", F.coalesce("ss", F.lit(0)).alias("ss")))).alias("sents"))
-    )
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
-    grid = doc.select("entry_id", "sents", every.alias("block")).join(queries, "block").select("entry_id", "sents", "query_id", "qq")
-    dots = inp.dots.groupBy("query_id", "entry_id").agg(F.map_from_entries(F.collect_list(F.struct("sent_pos", "dot"))).alias("dots"))
-    joined = grid.join(dots, ["query_id", "entry_id"], "left")
-    dist = F.transform(
-        "sents",
-        lambda s: F.when((s["ss"] == 0) | (F.col("qq") == 0), F.lit(None).cast("double")).otherwise(
-            F.lit(1.0) - F.coalesce(F.col("dots")[s["sent_pos"]], F.lit(0)) / F.sqrt(F.col("qq") * s["ss"])
-        ),
+    n = inp.query_norms.count()
+    blocks = n // block + 1
+    slices = inp.vectors.count() * min(n, block) // PAIRS_AT_ONCE + 1
+    every = lambda k: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(k - 1).cast("bigint")))
+    sentences = inp.vectors.select(
+        every(blocks).alias("block"), F.pmod(F.xxhash64("entry_id"), F.lit(slices)).alias("slice"),
+        "entry_id", "sent_pos", F.coalesce("ss", F.lit(0)).alias("ss"), "words",
     )
-    return joined.select("query_id", "entry_id", dist.alias("distances")).select(
-        "query_id", "entry_id", "distances", F.array_min(F.filter("distances", lambda d: d.isNotNull())).alias("best")
+    queries = inp.query_norms.join(inp.query_counts, "query_id", "left").select(
+        F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block"), every(slices).alias("slice"), "query_id", "qq", "word", "cnt"
     )
+    schema = StructType([queries.schema["query_id"], sentences.schema["entry_id"]]).add("distances", ArrayType(DoubleType())).add("best", DoubleType())
+    at = ["block", "slice"]
+    return sentences.groupBy(*at).cogroup(queries.groupBy(*at)).applyInArrow(_document_distances, schema)
+
+
+def _document_distances(sentences: pa.Table, queries: pa.Table) -> pa.Table:
+    """Distances of whole documents' sentences to some queries, given as one row per query and word."""
+    names = ["query_id", "entry_id", "distances", "best"]
+    if not sentences.num_rows or not queries.num_rows:
+        ids = [queries["query_id"].slice(0, 0), sentences["entry_id"].slice(0, 0)]
+        return pa.table([*ids, pa.array([], pa.list_(pa.float64())), pa.array([], pa.float64())], names=names)
+    sentences = sentences.sort_by([("entry_id", "ascending"), ("sent_pos", "ascending")]).combine_chunks()
+    document = sentences["entry_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.diff(document, prepend=-1))
+    queries = queries.combine_chunks()
+    query = queries["query_id"].combine_chunks().dictionary_encode("encode")
+    which, n_queries = query.indices.to_numpy(zero_copy_only=False), len(query.dictionary)
+    qq = np.zeros(n_queries)
+    qq[which] = queries["qq"].to_numpy()
+
+    vocabulary = pc.unique(queries["word"].drop_null())
+    size = max(1, len(vocabulary))
+
+    def counts(words, rows: np.ndarray, n: int, weights: np.ndarray | None = None) -> np.ndarray:
+        place = pc.fill_null(pc.index_in(words, value_set=vocabulary, skip_nulls=True), -1).to_numpy()
+        known = place >= 0
+        weights = None if weights is None else weights[known]
+        return np.bincount(rows[known] * size + place[known], weights, n * size).reshape(n, size).astype(float)
+
+    asked = counts(queries["word"], which.astype(np.int64), n_queries, pc.fill_null(queries["cnt"], 0).to_numpy())
+    parents = pc.list_parent_indices(sentences["words"]).to_numpy().astype(np.int64)
+    held = counts(pc.list_flatten(sentences["words"]), parents, sentences.num_rows)
+    length = np.sqrt(np.outer(qq, sentences["ss"].to_numpy()))
+    distances = np.where(length > 0, 1 - asked @ held.T / np.where(length > 0, length, 1), np.nan)
+    ends = np.arange(n_queries)[:, None] * sentences.num_rows + starts
+    lists = pa.ListArray.from_arrays(pa.array(np.append(ends, distances.size), pa.int32()), pa.array(distances.ravel(), from_pandas=True))
+    best = np.fmin.reduceat(distances, starts, axis=1).ravel()
+    return pa.table([
+        query.dictionary.take(pa.array(np.repeat(np.arange(n_queries), len(starts)))),
+        sentences["entry_id"].take(pa.array(np.tile(starts, n_queries))), lists, pa.array(best, from_pandas=True),
+    ], names=names)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import glob
 import hashlib
+import re
 
 from pyspark.sql import functions as F
 
@@ -89,6 +90,13 @@ def test_more_phrases_than_one_block(spark):
         assert [d if d is None else round(d, 9) for d in r.distances] == [d if d is None else round(d, 9) for d in want]
 
 
+def test_distances_shuffle_sentences_not_pairs(spark):
+    sentences = spark.createDataFrame([(1, 1, "pump leaks")], "entry_id long, sent_pos int, sentence string")
+    phrases = spark.createDataFrame([(1, "pump")], "query_id long, phrase string")
+    found = distances_per_document(SearchInputs(sentences, phrases, "phrase"))
+    assert not re.search(r"hashpartitioning\(query_id#\w+, entry_id", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_kernel_classifier_learns_document_types(spark):
     titles = spark.createDataFrame(
         [(i, f"{['site plan', 'cost sheet'][i % 2]} {i % 17}.pdf", ["plan", "cost"][i % 2]) for i in range(300)], "title_id long, file_name string, doc_type string"
