@@ -200,8 +200,9 @@ def distances_per_document(inp: SearchInputs, block: int = 1000) -> DataFrame:
         every(blocks).alias("block"), F.pmod(F.xxhash64("entry_id"), F.lit(slices)).alias("slice"),
         "entry_id", "sent_pos", F.coalesce("ss", F.lit(0)).alias("ss"), "words",
     )
-    queries = inp.query_norms.join(inp.query_counts, "query_id", "left").select(
-        F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block"), every(slices).alias("slice"), "query_id", "qq", "word", "cnt"
+    once = inp.query_norms.groupBy("query_id", "qq").agg(F.count(F.lit(1)).alias("copies"))
+    queries = once.join(inp.query_counts, "query_id", "left").select(
+        F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block"), every(slices).alias("slice"), "query_id", "qq", "copies", "word", "cnt"
     )
     schema = StructType([queries.schema["query_id"], sentences.schema["entry_id"]]).add("distances", ArrayType(DoubleType())).add("best", DoubleType())
     at = ["block", "slice"]
@@ -220,8 +221,8 @@ def _document_distances(sentences: pa.Table, queries: pa.Table) -> pa.Table:
     queries = queries.combine_chunks()
     query = queries["query_id"].combine_chunks().dictionary_encode("encode")
     which, n_queries = query.indices.to_numpy(zero_copy_only=False), len(query.dictionary)
-    qq = np.zeros(n_queries)
-    qq[which] = queries["qq"].to_numpy()
+    qq, copies = np.zeros(n_queries), np.zeros(n_queries, int)
+    qq[which], copies[which] = queries["qq"].to_numpy(), queries["copies"].to_numpy()
 
     vocabulary = pc.unique(queries["word"].drop_null())
     size = max(1, len(vocabulary))
@@ -237,10 +238,13 @@ def _document_distances(sentences: pa.Table, queries: pa.Table) -> pa.Table:
     held = counts(pc.list_flatten(sentences["words"]), parents, sentences.num_rows)
     length = np.sqrt(np.outer(qq, sentences["ss"].to_numpy()))
     distances = np.where(length > 0, 1 - asked @ held.T / np.where(length > 0, length, 1), np.nan)
-    ends = np.arange(n_queries)[:, None] * sentences.num_rows + starts
+    # A query given repeatedly has as many rows for each document.
+    rows = np.repeat(np.arange(n_queries), copies)
+    distances = distances[rows]
+    ends = np.arange(len(rows))[:, None] * sentences.num_rows + starts
     lists = pa.ListArray.from_arrays(pa.array(np.append(ends, distances.size), pa.int32()), pa.array(distances.ravel(), from_pandas=True))
     best = np.fmin.reduceat(distances, starts, axis=1).ravel()
     return pa.table([
-        query.dictionary.take(pa.array(np.repeat(np.arange(n_queries), len(starts)))),
-        sentences["entry_id"].take(pa.array(np.tile(starts, n_queries))), lists, pa.array(best, from_pandas=True),
+        query.dictionary.take(pa.array(np.repeat(rows, len(starts)))),
+        sentences["entry_id"].take(pa.array(np.tile(starts, len(rows)))), lists, pa.array(best, from_pandas=True),
     ], names=names)

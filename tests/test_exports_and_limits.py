@@ -92,8 +92,9 @@ def test_more_phrases_than_one_block(spark):
 
 def test_distances_shuffle_sentences_not_pairs(spark):
     sentences = spark.createDataFrame([(1, 1, "pump leaks")], "entry_id long, sent_pos int, sentence string")
-    phrases = spark.createDataFrame([(1, "pump")], "query_id long, phrase string")
+    phrases = spark.createDataFrame([(1, "pump"), (2, "road"), (2, "road")], "query_id long, phrase string")
     found = distances_per_document(SearchInputs(sentences, phrases, "phrase"))
+    assert sorted((r.query_id, round(r.best, 9)) for r in found.collect()) == [(1, round(1 - 2**-0.5, 9)), (2, 1.0), (2, 1.0)]
     assert not re.search(r"hashpartitioning\(query_id#\w+, entry_id", found._jdf.queryExecution().executedPlan().toString())
 
 
