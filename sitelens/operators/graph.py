@@ -56,15 +56,27 @@ def word_pairs(sentences: DataFrame, n_gram: int = 2, order_cols=("entry_id", "s
     )
 
 
+def _visit(pairs: DataFrame, order_cols) -> Column:
+    """The place of a pair in the visiting order. The two orders of a pair start at different words, so ``j`` isn't needed.
+
+    The numbers of the row and the sentence are joined to one decimal number. Spark keeps its maximum in a hash table of the
+    distinct pairs; for a struct, which other kinds of keys need, it sorts all pairs, in memory that grows with the text.
+    """
+    if [dict(pairs.dtypes)[c] for c in order_cols] != ["bigint", "int"]:
+        return F.struct(*order_cols, "i")
+    row, sentence = (F.coalesce(F.col(c).cast("bigint"), F.lit(least)) for c, least in zip(order_cols, (-(2**63), 0)))
+    within = F.shiftleft(sentence, 31) + F.col("i")
+    return row.cast("decimal(19,0)") * F.lit(2**62).cast("decimal(19,0)") + within.cast("decimal(19,0)")
+
+
 def cooccurrence_edges(pairs: DataFrame, order_cols=("entry_id", "sent_pos"), weight_col: str | None = None) -> DataFrame:
     """Undirected edges (src <= dst, weight, total_weight) from ordered pairs.
 
     Each order keeps its own count; ``weight`` is the count of the order whose last occurrence (by the
     visiting order) is later, ``total_weight`` the sum of both orders. ``weight_col`` weighs each pair.
     """
-    last = F.struct(*[F.col(c) for c in order_cols], F.col("i"), F.col("j"))
     cnt = F.sum(weight_col).cast("bigint") if weight_col else F.count(F.lit(1))
-    directed = pairs.groupBy("a", "b").agg(cnt.alias("n"), F.max(last).alias("last"))
+    directed = pairs.groupBy("a", "b").agg(cnt.alias("n"), F.max(_visit(pairs, order_cols)).alias("last"))
     return directed.groupBy(
         F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")
     ).agg(

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from sitelens.operators.graph import connected_components, k_core, node_degree
+from sitelens.operators.graph import connected_components, cooccurrence_edges, k_core, node_degree
 from sitelens.operators.rank import global_rank
 from sitelens.plans.risk_text import word_graph
 
@@ -116,3 +117,20 @@ def test_global_rank_is_a_total_order(spark):
     expect = sorted(rows, key=lambda t: (t[1], t[0]))
     assert [(d, w) for _, d, w in got] == [(d, w) for w, d in expect]
     assert [r for r, _, _ in got] == list(range(1, 501))
+
+
+@pytest.mark.parametrize("key", ["bigint", "string"])
+def test_the_later_order_of_a_pair_gives_its_weight(spark, key):
+    # Places in visiting order at the limits of each number; "b a" comes once and last, "a b" twice.
+    places = [((-(2**63), 2**30, 9), (-5, 0, 0)), ((-5, 7, 2**29), (-5, 8, 0)), ((3, 2, 1), (3, 2, 5)), ((2**63 - 2, 2**30, 7), (2**63 - 1, 0, 0))]
+    if key == "string":
+        places = [(("x", 2, 1), ("x", 2, 5)), (("x", 9, 1), ("y", 0, 0))]
+    for early, late in places:
+        rows = [(*early, 1, "a", "b"), (*early, 2, "a", "b"), (*late, 1, "b", "a")]
+        pairs = spark.createDataFrame(rows, f"entry_id {key}, sent_pos int, i int, j int, a string, b string")
+        assert [tuple(r) for r in cooccurrence_edges(pairs).collect()] == [("a", "b", 1, 3)]
+
+
+def test_pairs_are_counted_without_sorting_them(spark):
+    plan = cooccurrence_edges(spark.createDataFrame([], "entry_id bigint, sent_pos int, i int, j int, a string, b string"))
+    assert "SortAggregate" not in plan._jdf.queryExecution().sparkPlan().toString()
