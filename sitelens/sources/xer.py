@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.dates import parse_xer_date
 from sitelens.functions.values import parse_number
+from sitelens.session import dealt_out
 from sitelens.sources.csv_tables import folder_of, write_csv_tables
 
 PIECE_BYTES = 1 << 20
@@ -101,9 +102,9 @@ def xer_tables(files: DataFrame) -> DataFrame:
     """The tables of all files: (path, project, table_name, fields, piece, rows_before, lines).
 
     A long table has several rows, numbered by ``piece`` from 0, of some lines each. Only line-initial markers
-    count, and text before the first ``%T`` is skipped.
+    count, and text before the first ``%T`` is skipped. Files are dealt out to all cores, as a listing may be a single block.
     """
-    pieces = files.select("path", "content").mapInArrow(
+    pieces = dealt_out(files.select("path", "content")).mapInArrow(
         _split_files, "path string, table_name string, fields array<string>, piece int, rows_before long, lines string"
     )
     return pieces.select("path", project_name(F.col("path")).alias("project"), *pieces.columns[1:])

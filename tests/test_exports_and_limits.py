@@ -43,6 +43,13 @@ def test_each_export_has_its_own_folder_and_table_files(spark, scratch):
     assert xer_cells(xer_rows(files)).count() == 12
 
 
+def test_files_of_one_block_are_read_by_several_tasks(spark):
+    # Made-up schedule exports.
+    files = spark.createDataFrame([(f"a/P{i}.xer", bytearray(b"%T\tTASK\n%F\ttask_id\n%R\t1\n%E\n")) for i in range(64)], "path string, content binary")
+    tasks = xer_rows(files.coalesce(1)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and max(r["count"] for r in tasks) < 32 and sum(r["count"] for r in tasks) == 64
+
+
 def test_long_tables_are_split_in_pieces(monkeypatch):
     # A made-up export in CP949 with bytes that don't decode, one of them before a marker.
     rows = [f"%R\t{i}\t이름 {i}" for i in range(50)]
