@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sitelens.ml.metrics import classification_report
 from sitelens.operators.clean import holdout_flag
 from sitelens.operators.topk import top_k_per_group
-from sitelens.session import run_folder
+from sitelens.session import cut_lineage, dealt_out, run_folder
 from sitelens.sources.tables import read_table, write_outputs
 
 # Characters the title cleaner replaces with a space (digits too), as a Java regex class.
@@ -82,10 +82,15 @@ FROM doc_titles WHERE doc_type IS NOT NULL GROUP BY doc_type
 TITLE_DIM = 1024
 
 
+def distinct_titles(train: DataFrame) -> DataFrame:
+    """(clean_name, label_index, n_titles): equal names of one type as one row with their number, dealt out to all cores."""
+    return dealt_out(train.groupBy("clean_name", "label_index").agg(F.count(F.lit(1)).cast("double").alias("n_titles")))
+
+
 def _classifier(model: str, train: DataFrame, n_features: int, n_classes: int, seed: int):
     if model == "RF":
-        return [RandomForestClassifier(featuresCol="features", labelCol="label_index", numTrees=500,
-                                       featureSubsetStrategy="sqrt", maxDepth=30, seed=seed)]
+        return [RandomForestClassifier(featuresCol="features", labelCol="label_index", weightCol="n_titles", numTrees=500,
+                                       featureSubsetStrategy="sqrt", maxDepth=30, seed=seed, cacheNodeIds=True)]
     if model == "SVM":
         from sitelens.ml.estimators import rbf_gamma_scale
         from sitelens.ml.stages import RandomFourierFeatures
@@ -115,14 +120,15 @@ def classify_documents(spark: SparkSession, titles: DataFrame, model: str = "RF"
     train, test = flagged.where(~F.col("is_test")), flagged.where(F.col("is_test"))
     text = [Tokenizer(inputCol="clean_name", outputCol="words"), HashingTF(inputCol="words", outputCol="features", numFeatures=TITLE_DIM)]
     words = PipelineModel(stages=text)
-    pipeline = Pipeline(stages=text + _classifier(model, words.transform(train), TITLE_DIM, labels, seed)).fit(train)
+    classifier = _classifier(model, words.transform(train), TITLE_DIM, labels, seed)
+    pipeline = Pipeline(stages=text + classifier).fit(distinct_titles(train) if model == "RF" else train)
     back = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(indexer.labels))
     fitted = PipelineModel(stages=list(pipeline.stages) + [back])
     path = model_path or run_folder(spark, f"doc_type_{model.lower()}")
     fitted.write().save(path)
-    scored = PipelineModel.load(path).transform(test)
-    preds = scored.select("title_id", "file_name", "doc_type", "predicted_type")
-    return preds, classification_report(scored, "doc_type", "predicted_type"), path
+    scored = PipelineModel.load(path).transform(dealt_out(test))
+    preds = cut_lineage(scored.select("title_id", "file_name", "doc_type", "predicted_type"))
+    return preds, classification_report(preds, "doc_type", "predicted_type"), path
 
 
 def document_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sitelens.functions.text import strip_patterns
 from sitelens.operators.clean import drop_rare_categories
 from sitelens.operators.search import SearchInputs, distances_per_document
-from sitelens.plans.documents import classify_documents
+from sitelens.plans.documents import classify_documents, distinct_titles
 from sitelens.sources import xer
 from sitelens.sources.xer import write_xer_tables, xer_cells, xer_rows
 
@@ -111,3 +111,10 @@ def test_kernel_classifier_learns_document_types(spark):
     )
     predictions, _, _ = classify_documents(spark, titles, "SVM")
     assert predictions.agg(F.avg((F.col("doc_type") == F.col("predicted_type")).cast("int"))).first()[0] > 0.95
+
+
+def test_equal_titles_train_as_one_weighted_row(spark):
+    titles = spark.createDataFrame([("site plan", 1)] * 40 + [("site plan", 0), ("cost sheet", 0)], "clean_name string, label_index int")
+    found = distinct_titles(titles.coalesce(1))
+    assert {tuple(r) for r in found.collect()} == {("site plan", 1, 40.0), ("site plan", 0, 1.0), ("cost sheet", 0, 1.0)}
+    assert found.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
