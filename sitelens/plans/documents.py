@@ -105,6 +105,12 @@ def _classifier(model: str, train: DataFrame, n_features: int, n_classes: int, s
                                            layers=[n_features, 100, n_classes], seed=seed, maxIter=200)]
 
 
+def types_by_name(model: PipelineModel, titles: DataFrame) -> DataFrame:
+    """``titles`` with the ``predicted_type`` of their clean_name. Each distinct name goes through the model once, on all cores."""
+    names = dealt_out(titles.select("clean_name").distinct())
+    return titles.join(model.transform(names).select("clean_name", "predicted_type"), "clean_name")
+
+
 def classify_documents(spark: SparkSession, titles: DataFrame, model: str = "RF", seed: int = 0,
                        model_path: str | None = None):
     """Fit a document-type classifier on cleaned file names; returns (predictions, report, path).
@@ -126,7 +132,7 @@ def classify_documents(spark: SparkSession, titles: DataFrame, model: str = "RF"
     fitted = PipelineModel(stages=list(pipeline.stages) + [back])
     path = model_path or run_folder(spark, f"doc_type_{model.lower()}")
     fitted.write().save(path)
-    scored = PipelineModel.load(path).transform(dealt_out(test))
+    scored = types_by_name(PipelineModel.load(path), test)
     preds = cut_lineage(scored.select("title_id", "file_name", "doc_type", "predicted_type"))
     return preds, classification_report(preds, "doc_type", "predicted_type"), path
 
@@ -150,7 +156,7 @@ def suggest_document_types(spark: SparkSession, tables_dir: str, model_path: str
     model = PipelineModel.load(model_path or classify_documents(spark, titles)[2])
     untyped = titles.where(F.col("file_name").isNotNull() & F.col("doc_type").isNull())
     names = untyped.select("title_id", clean_title(F.col("file_name")).alias("clean_name"))
-    return model.transform(names).select("title_id", "clean_name", F.col("predicted_type").alias("suggested_type"))
+    return types_by_name(model, names).select("title_id", "clean_name", F.col("predicted_type").alias("suggested_type"))
 
 
 # Equivalent SQL (DuckDB) over the view ``doc_titles``. RE2's \s is ASCII only, so Unicode spaces are

@@ -12,7 +12,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from sitelens.ml.svr import SupportVectorRegressor
-from sitelens.plans.documents import suggest_document_types
+from sitelens.plans.documents import suggest_document_types, types_by_name
 from sitelens.plans.risk_models import board_risks, train_risk_model_from_board
 
 
@@ -76,3 +76,14 @@ def test_untyped_files_get_a_type_from_the_saved_model(spark, scratch):
     found = {r.title_id: (r.clean_name, r.suggested_type) for r in suggest_document_types(spark, scratch, f"{scratch}/model").collect()}
     assert found.keys() == {500, 501, 503}
     assert found[500] == ("cost sheet pdf", "cost") == found[503] and found[501][1] == "plan"
+
+
+def test_equal_names_go_through_the_model_once(spark):
+    class Labeller:
+        def transform(self, names):
+            return names.withColumn("predicted_type", F.expr("uuid()"))
+
+    titles = spark.createDataFrame([(i, f"site plan {'abc'[i % 3]}") for i in range(30)], "title_id long, clean_name string")
+    found = types_by_name(Labeller(), titles.repartition(5)).collect()
+    assert sorted(r.title_id for r in found) == list(range(30))
+    assert len({r.predicted_type for r in found}) == 3
