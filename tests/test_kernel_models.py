@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, Tokenizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from sitelens.ml.svr import SupportVectorRegressor
+from sitelens.ml.svr import SupportVectorRegressor, _pass
 from sitelens.plans.documents import suggest_document_types, types_by_name
 from sitelens.plans.risk_models import board_risks, train_risk_model_from_board
 
@@ -87,3 +88,15 @@ def test_equal_names_go_through_the_model_once(spark):
     found = types_by_name(Labeller(), titles.repartition(5)).collect()
     assert sorted(r.title_id for r in found) == list(range(30))
     assert len({r.predicted_type for r in found}) == 3
+
+
+def test_sums_of_a_pass_are_those_of_a_symmetric_product():
+    rng = np.random.default_rng(0)
+    z, y, weights = rng.normal(size=(500, 40)), rng.normal(size=500), rng.normal(size=41)
+    batch = pa.RecordBatch.from_arrays([pa.array(list(z), pa.list_(pa.float64())), pa.array(y)], names=["z", "y"])
+    total = np.array(next(_pass(weights, 50.0, 0.1)(iter([batch]))).column(1).to_pylist())
+    z = np.column_stack([z, np.ones(500)])
+    over, under = (25 / np.maximum(np.abs(y - z @ weights + side), 1e-3) for side in (-0.1, 0.1))
+    assert np.allclose(total[:, :-1], (z * (over + under)[:, None]).T @ z)
+    assert np.allclose(total[:, -1], z.T @ (over * (y - 0.1) + under * (y + 0.1)))
+    assert (total[:, :-1] == total[:, :-1].T).all()
